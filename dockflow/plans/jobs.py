@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.operators import kpis, reports
+from dockflow.operators import analytics, kpis, reports
 from dockflow.sources import tables as T
 
 
@@ -108,3 +108,61 @@ def daily_report_backfill(spark: SparkSession, tables_dir: str, hour: int = 8) -
 
 def alert_replay(spark: SparkSession, tables_dir: str, every_minutes: int = 5) -> DataFrame:
     return reports.alert_replay(*_hist(spark, tables_dir), every_minutes=every_minutes)
+
+
+# History analytics
+
+def most_critical_stations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return analytics.most_critical_stations(*_hist(spark, tables_dir), k=k)
+
+
+def bikes_to_move(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.bikes_to_move(*_hist(spark, tables_dir))
+
+
+def stale_stations(spark: SparkSession, tables_dir: str, max_age_minutes: int = 120) -> DataFrame:
+    return analytics.stale_stations(*_hist(spark, tables_dir), max_age_minutes=max_age_minutes)
+
+
+def critical_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.critical_episodes(*_hist(spark, tables_dir))
+
+
+def station_flow_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.station_flow_estimates(T.station_status(spark, tables_dir))
+
+
+def commune_occupancy_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.commune_occupancy_summary(*_hist(spark, tables_dir))
+
+
+def network_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.network_timeline(T.station_status(spark, tables_dir))
+
+
+def station_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.station_daily_stats(*_hist(spark, tables_dir))
+
+
+def ebike_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.ebike_share_trend(T.station_status(spark, tables_dir))
+
+
+def network_hourly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.network_hourly_trend(*_hist(spark, tables_dir))
+
+
+def critical_hotspots_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.critical_hotspots_by_hour(*_hist(spark, tables_dir))
+
+
+def station_service_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.station_service_rate(T.station_status(spark, tables_dir))
+
+
+def approx_occupancy_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_occupancy_quantiles(*_hist(spark, tables_dir))
+
+
+def approx_distinct_stations_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_distinct_stations_daily(T.station_status(spark, tables_dir))
