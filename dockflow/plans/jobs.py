@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.operators import analytics, kpis, reports
+from dockflow.operators import analytics, kpis, quality, reports
 from dockflow.sources import tables as T
 
 
@@ -166,3 +166,34 @@ def approx_occupancy_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_distinct_stations_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.approx_distinct_stations_daily(T.station_status(spark, tables_dir))
+
+
+# Data quality
+
+def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.constraint_violations(T.stations(spark, tables_dir), T.station_status(spark, tables_dir))
+
+
+def orphan_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_statuses(T.station_status(spark, tables_dir), T.stations(spark, tables_dir),
+                                   T.ingestion_runs(spark, tables_dir))
+
+
+def duplicate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_snapshots(T.station_status(spark, tables_dir))
+
+
+def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.load_reconciliation(T.station_status(spark, tables_dir), T.ingestion_runs(spark, tables_dir))
+
+
+def late_loads(spark: SparkSession, tables_dir: str, max_lag_seconds: int = 3600) -> DataFrame:
+    return quality.late_loads(T.station_status(spark, tables_dir), max_lag_seconds=max_lag_seconds)
+
+
+def history_gaps(spark: SparkSession, tables_dir: str, max_gap_seconds: int = 600) -> DataFrame:
+    return quality.history_gaps(T.station_status(spark, tables_dir), max_gap_seconds=max_gap_seconds)
+
+
+def count_inconsistencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.count_inconsistencies(*_hist(spark, tables_dir))
