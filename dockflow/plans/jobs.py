@@ -12,8 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.operators import analytics, kpis, quality, reports
+from dockflow.operators import analytics, ingest, kpis, quality, reports
+from dockflow.operators import warehouse as W
+from dockflow.plans.warehouse import Warehouse
+from dockflow.session import apply_recommended_conf, scratch_dir
 from dockflow.sources import tables as T
+from dockflow.sources import zones
 
 
 def _hist(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -197,3 +201,100 @@ def history_gaps(spark: SparkSession, tables_dir: str, max_gap_seconds: int = 60
 
 def count_inconsistencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.count_inconsistencies(*_hist(spark, tables_dir))
+
+
+# Landed feeds and zones
+
+def _feed_records(spark: SparkSession, tables_dir: str) -> ingest.FeedRecords:
+    apply_recommended_conf(spark)
+    return ingest.FeedRecords.from_files(T.feed_files(spark, tables_dir))
+
+
+def landed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.landed_file_audit(T.feed_files(spark, tables_dir))
+
+
+def write_raw_zone(spark: SparkSession, tables_dir: str, zones_root: str | None = None) -> DataFrame:
+    apply_recommended_conf(spark)
+    return zones.write_raw_zone(T.feed_files(spark, tables_dir), zones_root or scratch_dir(spark, "zones"))
+
+
+def validate_feed_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _feed_records(spark, tables_dir).reasons()
+
+
+def _zones(spark: SparkSession, tables_dir: str, zones_root: str | None) -> tuple[ingest.FeedRecords, str, dict]:
+    records = _feed_records(spark, tables_dir)
+    root = zones_root or scratch_dir(spark, "zones")
+    zones.write_raw_zone(T.feed_files(spark, tables_dir), root)
+    return records, root, zones.write_zones(records, root)
+
+
+def ingest_feed_documents(spark: SparkSession, tables_dir: str, zones_root: str | None = None) -> DataFrame:
+    """Raw, staging, curated and quarantine zones written; the curated zone returned."""
+    _, root, _ = _zones(spark, tables_dir, zones_root)
+    return zones.curated_zone(spark, root)
+
+
+def staging_stations(spark: SparkSession, tables_dir: str, zones_root: str | None = None) -> DataFrame:
+    _, _, paths = _zones(spark, tables_dir, zones_root)
+    return spark.read.parquet(paths["staging_stations"]).select(*ingest.STAGING_STATION_COLUMNS)
+
+
+def staging_statuses(spark: SparkSession, tables_dir: str, zones_root: str | None = None) -> DataFrame:
+    _, _, paths = _zones(spark, tables_dir, zones_root)
+    return spark.read.parquet(paths["staging_statuses"]).select(*ingest.STAGING_STATUS_COLUMNS)
+
+
+def poll_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_recommended_conf(spark)
+    return ingest.poll_coverage(T.feed_files(spark, tables_dir))
+
+
+def station_attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_recommended_conf(spark)
+    return ingest.station_attribute_changes(T.feed_files(spark, tables_dir))
+
+
+def unloaded_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_recommended_conf(spark)
+    return ingest.unloaded_polls(T.feed_files(spark, tables_dir), T.ingestion_runs(spark, tables_dir))
+
+
+def latest_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_recommended_conf(spark)
+    return ingest.latest_curated(T.feed_files(spark, tables_dir))
+
+
+def export_curated_json(spark: SparkSession, tables_dir: str, zones_root: str | None = None) -> DataFrame:
+    records = _feed_records(spark, tables_dir)
+    return zones.write_curated_json(records, zones_root or scratch_dir(spark, "zones"))
+
+
+# Loads
+
+def latest_landing(files: DataFrame) -> dt.datetime:
+    """Default load time: the newest landing time, so a rerun over the same files is identical."""
+    latest = files.agg(F.max("landed_at").alias("t")).first()["t"]
+    return latest or dt.datetime(1970, 1, 1)
+
+
+def load_polls(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None,
+               load_ts: dt.datetime | None = None, source: str = W.DEFAULT_SOURCE):
+    """Load every accepted, unloaded landed poll on top of the tables in ``tables_dir``."""
+    records = _feed_records(spark, tables_dir)
+    when = load_ts or latest_landing(T.feed_files(spark, tables_dir))
+    wh = Warehouse(spark, warehouse_root or scratch_dir(spark, "warehouse"), base_dir=tables_dir)
+    return wh.load(records, when, source)
+
+
+def load_unloaded_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_polls(spark, tables_dir).history
+
+
+def upsert_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_polls(spark, tables_dir).stations
+
+
+def run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_polls(spark, tables_dir).ledger
