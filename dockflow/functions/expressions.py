@@ -114,13 +114,27 @@ def ntz(value) -> Column:
 
 
 def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, whatever the session zone."""
-    return F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), col(ts))
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp.
+
+    Built from the calendar day and the wall-clock fields, which are read
+    without any time zone, so the result is the same in every session zone
+    and across daylight-saving changes.
+    """
+    t = col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return (days * 86_400_000_000 + F.hour(t).cast("long") * 3_600_000_000
+            + F.minute(t).cast("long") * 60_000_000 + seconds)
 
 
 def from_epoch_seconds(seconds: str | Column) -> Column:
     """Zone-less timestamp ``seconds`` after 1970-01-01 00:00."""
-    return F.timestamp_add("SECOND", col(seconds), ntz("1970-01-01 00:00:00"))
+    s = col(seconds).cast("long")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), floor_div(s, 86_400).cast("int"))
+    rest = F.pmod(s, F.lit(86_400).cast("long"))
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                floor_div(rest, 3600).cast("int"), floor_div(F.pmod(rest, F.lit(3600).cast("long")), 60).cast("int"),
+                                F.pmod(rest, F.lit(60).cast("long")).cast("decimal(8,6)"))
 
 
 def floor_div(num: str | Column, den: int) -> Column:

@@ -26,17 +26,19 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def latest_status(status: DataFrame) -> DataFrame:
+def latest_status(status: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Newest history row of every station, however old.
 
     The greatest (snapshot_ts, id) wins. Written as the maximum of a struct led
     by those two fields, so each task keeps one row per station before the
-    shuffle and a hot station costs no more than any other.
+    shuffle and a hot station costs no more than any other. Only ``columns``
+    (default: all) are packed, so the scan reads only what the caller needs.
     """
-    rest = [c for c in STATUS_COLUMNS if c not in ("station_id", "snapshot_ts", "id")]
-    packed = F.struct("snapshot_ts", "id", *rest)
+    wanted = [c for c in (columns or STATUS_COLUMNS) if c not in ("station_id", "snapshot_ts", "id")]
+    packed = F.struct("snapshot_ts", "id", *wanted)
+    out = [c for c in (columns or STATUS_COLUMNS) if c != "station_id"]
     return (status.groupBy("station_id").agg(F.max(packed).alias("s"))
-            .select("station_id", *[F.col(f"s.{c}").alias(c) for c in STATUS_COLUMNS if c != "station_id"]))
+            .select("station_id", *[F.col(f"s.{c}").alias(c) for c in out]))
 
 
 LATEST_STATUS_SQL = f"""
@@ -66,9 +68,8 @@ FROM station_status h JOIN stations s USING (station_id)
 
 def occupancy_with_tenths(status: DataFrame, stations: DataFrame) -> DataFrame:
     """station_occupancy plus the integer tenths behind occupancy_pct."""
-    latest = latest_status(status).select(
-        "station_id", "num_bikes_available", "num_docks_available", "mechanical_available",
-        "ebike_available", "snapshot_ts")
+    latest = latest_status(status, ["num_bikes_available", "num_docks_available", "mechanical_available",
+                                    "ebike_available", "snapshot_ts"])
     dims = stations.select("station_id", "name", "capacity", "lat", "lon", "commune")
     joined = latest.join(dims, "station_id", "inner")
     tenths = F.when(F.col("capacity") > 0, X.pct_tenths("num_bikes_available", "capacity")).otherwise(F.lit(0).cast("long"))
@@ -170,7 +171,7 @@ GROUP BY s.station_id, s.name, s.commune
 
 def bike_type_ratio(status: DataFrame, stations: DataFrame) -> DataFrame:
     """Current e-bike share of the reported bike total at each station."""
-    latest = latest_status(status)
+    latest = latest_status(status, ["mechanical_available", "ebike_available", "num_bikes_available", "snapshot_ts"])
     names = stations.select("station_id", "name")
     pct = F.when(F.col("num_bikes_available") > 0,
                  X.ratio_pct("ebike_available", "num_bikes_available")).otherwise(F.lit(0.0))
