@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.operators import analytics, ingest, kpis, quality, reports
+from dockflow.functions import expressions as X
+from dockflow.operators import analytics, bot, incremental, ingest, kpis, quality, reports
 from dockflow.operators import warehouse as W
 from dockflow.plans.warehouse import Warehouse
 from dockflow.session import apply_recommended_conf, scratch_dir
@@ -298,3 +299,53 @@ def upsert_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_polls(spark, tables_dir).ledger
+
+
+# Incremental state
+
+def midpoint_of_ingestion(status: DataFrame) -> dt.datetime:
+    """Default cutoff: halfway through the ingestion period of the history."""
+    r = status.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
+    if r["lo"] is None:
+        return dt.datetime(1970, 1, 1)
+    return r["lo"] + (r["hi"] - r["lo"]) / 2
+
+
+def latest_status_merge(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None,
+                        state_root: str | None = None) -> DataFrame:
+    """Current-status table kept by merging the slice ingested at or after ``cutoff``
+    into the state stored from the rows ingested before it."""
+    status = T.station_status(spark, tables_dir)
+    when = cutoff or midpoint_of_ingestion(status)
+    root = state_root or scratch_dir(spark, "latest-status")
+    before = status.where(F.col("ingested_at") < X.ntz(when))
+    incremental.kpis.latest_status(before).write.mode("overwrite").parquet(f"{root}/state=0")
+    stored = spark.read.schema(T.STATION_STATUS).parquet(f"{root}/state=0")
+    merged = incremental.merge_latest_status(stored, status.where(F.col("ingested_at") >= X.ntz(when)))
+    merged.write.mode("overwrite").parquet(f"{root}/state=1")
+    return spark.read.schema(T.STATION_STATUS).parquet(f"{root}/state=1").select(
+        "station_id", *[c for c in T.STATUS_COLUMNS if c != "station_id"])
+
+
+def hourly_trend_incremental(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None,
+                             state_root: str | None = None) -> DataFrame:
+    """Hourly trend from stored partial sums updated with the slice ingested at or after ``cutoff``."""
+    status, stations = _hist(spark, tables_dir)
+    when = cutoff or midpoint_of_ingestion(status)
+    root = state_root or scratch_dir(spark, "trend-state")
+    incremental.trend_sums(status.where(F.col("ingested_at") < X.ntz(when))).write.mode("overwrite").parquet(f"{root}/state=0")
+    stored = spark.read.schema(incremental.TREND_STATE_SCHEMA).parquet(f"{root}/state=0")
+    folded = incremental.fold_trend_sums(stored, status.where(F.col("ingested_at") >= X.ntz(when)))
+    folded.write.mode("overwrite").parquet(f"{root}/state=1")
+    state = spark.read.schema(incremental.TREND_STATE_SCHEMA).parquet(f"{root}/state=1")
+    return incremental.trend_from_state(state, stations)
+
+
+# Chat bot
+
+def parse_bot_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bot.parse_bot_commands(T.bot_messages(spark, tables_dir))
+
+
+def answer_bot_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bot.answer_bot_commands(T.bot_messages(spark, tables_dir), *_hist(spark, tables_dir))
