@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions import expressions as X
-from dockflow.operators import analytics, bot, incremental, ingest, kpis, quality, reports
+from dockflow.operators import analytics, bot, incremental, ingest, kpis, models, quality, reports
 from dockflow.operators import warehouse as W
+from dockflow.plans import views
 from dockflow.plans.warehouse import Warehouse
 from dockflow.session import apply_recommended_conf, scratch_dir
 from dockflow.sources import tables as T
@@ -349,3 +350,30 @@ def parse_bot_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def answer_bot_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bot.answer_bot_commands(T.bot_messages(spark, tables_dir), *_hist(spark, tables_dir))
+
+
+# Models
+
+def occupancy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.occupancy_forecast(*_hist(spark, tables_dir))
+
+
+def critical_risk_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.critical_risk_classifier(*_hist(spark, tables_dir))
+
+
+def station_usage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.station_usage_clusters(*_hist(spark, tables_dir))
+
+
+# SQL views and dashboard
+
+def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the tables and indicator views; return the catalogue of what was registered."""
+    return views.view_catalog(spark, views.register_tables_dir(spark, tables_dir))
+
+
+def dashboard_datasets(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the six dashboard datasets; return an index (card, rows, path)."""
+    data = views.dashboard_datasets(*_hist(spark, tables_dir))
+    return views.write_dashboard(data, out_root or scratch_dir(spark, "dashboard"))
