@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions import expressions as X
-from dockflow.session import ensure_checkpoint_dir
+from dockflow.session import scratch_dir
 from dockflow.sources import feeds as FD
 
 STAGING_STATION_COLUMNS = ["poll_id", "pos", "station_id", "name", "capacity", "lat", "lon", "commune", "code_insee"]
@@ -42,25 +42,32 @@ NAME_MAX, COMMUNE_MAX, CODE_INSEE_MAX = 512, 255, 10
 
 @dataclass
 class FeedRecords:
-    """Parsed documents and their cleaned records."""
+    """Parsed documents, their cleaned records and each poll's verdict."""
 
     docs: DataFrame
     information: DataFrame
     status: DataFrame
+    verdicts: DataFrame | None = None
 
     @classmethod
-    def from_files(cls, files: DataFrame, materialize: bool = True, partitions: int | None = None) -> "FeedRecords":
+    def from_files(cls, files: DataFrame, materialize: bool = True, partitions: int | None = None,
+                   work_dir: str | None = None) -> "FeedRecords":
         """Parse the landed files once.
 
-        With ``materialize`` the typed records are checkpointed to the shared
-        checkpoint folder, so every query derived from them (validation,
-        staging, curation, coverage) reads compact typed rows instead of
-        parsing the JSON again, and a lost executor does not re-parse either.
+        With ``materialize`` the typed records, then every poll's verdict, are
+        written as Parquet tables under ``work_dir`` (default: a new folder
+        under the shared checkpoint folder) and read back. Every query derived
+        from them (validation, staging, curation, coverage, loads) reads
+        compact typed rows instead of parsing the JSON again, and a lost
+        executor does not re-parse either.
         """
+        spark = files.sparkSession
         typed = FD.typed_records(FD.parsed_documents(files, partitions))
+        folder = None
         if materialize:
-            ensure_checkpoint_dir(files.sparkSession)
-            typed = typed.checkpoint(eager=True)
+            folder = work_dir or scratch_dir(spark, "feed-records")
+            typed.write.mode("overwrite").parquet(f"{folder}/typed")
+            typed = spark.read.parquet(f"{folder}/typed")
         docs = (typed.groupBy("poll_id", "feed")
                 .agg(F.max("snapshot_ts").alias("snapshot_ts"), F.max("snapshot_date").alias("snapshot_date"),
                      F.bool_and("parses").alias("parses"), F.bool_or("null_envelope").alias("null_envelope")))
@@ -71,7 +78,11 @@ class FeedRecords:
             "poll_id", "snapshot_ts", "snapshot_date", "pos", "station_id", "num_bikes_available",
             "num_docks_available", "mechanical_available", "ebike_available", "is_installed", "is_renting",
             "is_returning", "null_bike_types")
-        return cls(docs, info, status)
+        out = cls(docs, info, status)
+        if folder is not None:
+            out.poll_verdicts().write.mode("overwrite").parquet(f"{folder}/verdicts")
+            out.verdicts = spark.read.parquet(f"{folder}/verdicts")
+        return out
 
     def last_information(self) -> DataFrame:
         """Per poll and station, the last information record (greatest pos) wins."""
@@ -86,7 +97,7 @@ class FeedRecords:
         return (self.status.join(self.last_information(), ["poll_id", "station_id"], "left")
                 .withColumn("has_info", F.col("info_pos").isNotNull()))
 
-    def polls(self) -> DataFrame:
+    def document_flags(self) -> DataFrame:
         """One row per landed poll: which documents it has and whether they parse."""
         return self.docs.groupBy("poll_id").agg(
             F.max("snapshot_ts").alias("snapshot_ts"),
@@ -97,9 +108,9 @@ class FeedRecords:
             F.bool_or("null_envelope").alias("null_envelope"),
         )
 
-    def reasons(self) -> DataFrame:
-        """One row per (poll_id, reason) for every poll that must not be loaded."""
-        polls = self.polls()
+    def poll_verdicts(self) -> DataFrame:
+        """One row per landed poll with the array of reasons it must not be loaded (empty: accepted)."""
+        polls = self.document_flags()
         info = self.information.groupBy("poll_id").agg(
             F.max(F.col("null_name").cast("int")).alias("null_name"),
             F.max(((X.code_points("name") > NAME_MAX) | (X.code_points("commune") > COMMUNE_MAX)
@@ -125,11 +136,23 @@ class FeedRecords:
             "too_long": F.col("too_long") == 1,
         }
         hits = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(r)) for r, c in checks.items()]))
-        return flags.select("poll_id", F.explode(hits).alias("reason"))
+        return flags.select("poll_id", "snapshot_ts", "snapshot_date", "has_information", "has_status",
+                            "unparseable", "null_envelope", hits.alias("reasons"))
+
+    def _verdicts(self) -> DataFrame:
+        return self.verdicts if self.verdicts is not None else self.poll_verdicts()
+
+    def polls(self) -> DataFrame:
+        """One row per landed poll: which documents it has and whether they parse."""
+        return self._verdicts().drop("reasons")
+
+    def reasons(self) -> DataFrame:
+        """One row per (poll_id, reason) for every poll that must not be loaded."""
+        return self._verdicts().select("poll_id", F.explode("reasons").alias("reason"))
 
     def accepted_polls(self) -> DataFrame:
         """Landed polls with no reason to reject them (small: one row per poll)."""
-        return self.polls().join(self.reasons().select("poll_id").distinct(), "poll_id", "left_anti")
+        return self._verdicts().where(F.size("reasons") == 0).drop("reasons")
 
     def staging_stations(self) -> DataFrame:
         return (self.information.join(self.accepted_polls().select("poll_id"), "poll_id", "left_semi")
