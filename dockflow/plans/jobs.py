@@ -377,3 +377,12 @@ def dashboard_datasets(spark: SparkSession, tables_dir: str, out_root: str | Non
     """Write the six dashboard datasets; return an index (card, rows, path)."""
     data = views.dashboard_datasets(*_hist(spark, tables_dir))
     return views.write_dashboard(data, out_root or scratch_dir(spark, "dashboard"))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, split_fraction: float = 0.75) -> DataFrame:
+    """Held-out accuracy of the occupancy forecast against simple baselines, as one row."""
+    result = models.forecast_backtest(*_hist(spark, tables_dir), split_fraction=split_fraction)
+    return spark.createDataFrame(
+        [(float(result["model_rmse"] or 0.0), float(result["persistence_rmse"] or 0.0),
+          float(result["profile_rmse"] or 0.0), int(result["test_pairs"] or 0))],
+        "model_rmse double, persistence_rmse double, profile_rmse double, test_pairs bigint")

@@ -53,6 +53,21 @@ def landed_documents(files: DataFrame, partitions: int | None = None) -> DataFra
             .where(F.col("poll_id").isNotNull()))
 
 
+def read_landed_files(spark, landing_dir: str, feed: str | None = None) -> DataFrame:
+    """Landed JSON objects under ``landing_dir`` as (path, landed_at, body).
+
+    Reads whole files (one row per document, the body as text), recursively;
+    ``feed`` restricts to one feed's files. The landing time is the file's
+    modification time. The result has the shape of the ``feed_files`` table.
+    """
+    pattern = f"{feed}_*.json" if feed else "*.json"
+    return (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", pattern).text(landing_dir)
+            .select(F.col("_metadata.file_path").alias("path"),
+                    F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+                    F.col("value").alias("body")))
+
+
 def parsed_documents(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Landed documents with the body parsed: ``doc`` is null when it is not valid JSON."""
     return landed_documents(files, partitions).withColumn("doc", F.try_parse_json("body"))
