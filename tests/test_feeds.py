@@ -131,3 +131,20 @@ def test_latest_curated_fails_without_accepted_poll(spark):
     with pytest.raises(I.NoCuratedPoll):
         I.latest_curated(only_bad)
     assert dt.datetime  # the module is used for fixtures elsewhere
+
+
+def test_landing_area_reader_gives_same_polls(spark, tmp_path, records):
+    import os
+
+    from dockflow.sources import feeds as FD
+    landing = tmp_path / "landing"
+    for path, landed_at, body in sample_files():
+        target = landing / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(body, encoding="utf-8")
+        os.utime(target, (landed_at.timestamp(), landed_at.timestamp()))
+    files = FD.read_landed_files(spark, str(landing))
+    assert files.count() == 31
+    again = I.FeedRecords.from_files(files)
+    assert {tuple(r) for r in again.reasons().collect()} == {tuple(r) for r in records.reasons().collect()}
+    assert again.curated().count() == records.curated().count()
