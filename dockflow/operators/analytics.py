@@ -271,7 +271,7 @@ SELECT *, CASE WHEN total_bikes > 0 THEN {S.pct('total_ebike', 'total_bikes')} E
 """
 
 
-NETWORK_TREND_SCHEMA = "day_of_week int, hour_of_day int, avg_occupancy_pct double, nb_snapshots bigint"
+NETWORK_TREND_SCHEMA = "day_of_week int, hour_of_day int, avg_occupancy_pct double, nb_snapshots bigint, nb_stations bigint"
 
 
 def _exact_network_mean():
@@ -296,7 +296,8 @@ def _exact_network_mean():
             avg = sign * int(abs(tenths) + Fraction(1, 2)) / 10.0
         first = pdf.iloc[0]
         return pd.DataFrame({"day_of_week": [int(first["day_of_week"])], "hour_of_day": [int(first["hour_of_day"])],
-                             "avg_occupancy_pct": [avg], "nb_snapshots": [int(pdf["nb_snapshots"].sum())]})
+                             "avg_occupancy_pct": [avg], "nb_snapshots": [int(pdf["nb_snapshots"].sum())],
+                             "nb_stations": [int(pdf["nb_stations"].sum())]})
 
     return mean
 
@@ -317,11 +318,10 @@ def network_hourly_trend(status: DataFrame, stations: DataFrame) -> DataFrame:
                                    F.when(pos, F.col("capacity")).otherwise(F.lit(0)).cast("long").alias("cap"))
                .agg(F.sum(F.when(pos, F.col("bikes")).otherwise(F.lit(0))).cast("long").alias("bikes"),
                     F.sum(F.when(pos, F.col("n_bikes")).otherwise(F.col("nb_snapshots"))).cast("long").alias("n_pct"),
-                    F.sum("nb_snapshots").cast("long").alias("nb_snapshots")))
-    means = per_cap.groupBy("day_of_week", "hour_of_day").applyInPandas(_exact_network_mean(), NETWORK_TREND_SCHEMA)
-    stations_n = per_station.groupBy("day_of_week", "hour_of_day").agg(F.count_distinct("station_id").alias("nb_stations"))
-    return means.join(stations_n, ["day_of_week", "hour_of_day"], "inner").select(
-        "day_of_week", "hour_of_day", "avg_occupancy_pct", "nb_snapshots", "nb_stations")
+                    F.sum("nb_snapshots").cast("long").alias("nb_snapshots"),
+                    # A station has one capacity, so its (weekday, hour) row lands in exactly one group.
+                    F.count(F.lit(1)).alias("nb_stations")))
+    return per_cap.groupBy("day_of_week", "hour_of_day").applyInPandas(_exact_network_mean(), NETWORK_TREND_SCHEMA)
 
 
 def critical_hotspots_by_hour(status: DataFrame, stations: DataFrame,

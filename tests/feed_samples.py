@@ -74,6 +74,7 @@ def sample_files():
     empty_status = poll("20240107T081000", [info(1)], status_body='{}')
     rejected = [
         poll("20240107T090000", [info(1)]),                                       # missing_document
+        # A truncated body, corrupted on purpose for the test.
         poll("20240107T090500", [info(1)], status_body='{"data": {"stations": [{"station_id": 1, '),  # unparseable
         poll("20240107T091000", info_body='{"data": null}', status_records=[status(1)]),  # null_envelope
         poll("20240107T091500", [info(1, name=None)], [status(1)]),                 # null_name
