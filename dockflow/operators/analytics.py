@@ -9,7 +9,6 @@ station dimension see one row per group.
 
 from __future__ import annotations
 
-import datetime as dt
 from fractions import Fraction
 
 import pandas as pd

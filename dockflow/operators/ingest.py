@@ -48,6 +48,8 @@ class FeedRecords:
     information: DataFrame
     status: DataFrame
     verdicts: DataFrame | None = None
+    work_dir: str | None = None
+    curated_rows: DataFrame | None = None
 
     @classmethod
     def from_files(cls, files: DataFrame, materialize: bool = True, partitions: int | None = None,
@@ -78,7 +80,7 @@ class FeedRecords:
             "poll_id", "snapshot_ts", "snapshot_date", "pos", "station_id", "num_bikes_available",
             "num_docks_available", "mechanical_available", "ebike_available", "is_installed", "is_renting",
             "is_returning", "null_bike_types")
-        out = cls(docs, info, status)
+        out = cls(docs, info, status, work_dir=folder)
         if folder is not None:
             out.poll_verdicts().write.mode("overwrite").parquet(f"{folder}/verdicts")
             out.verdicts = spark.read.parquet(f"{folder}/verdicts")
@@ -163,9 +165,19 @@ class FeedRecords:
                 .select(*STAGING_STATUS_COLUMNS))
 
     def curated(self) -> DataFrame:
-        """One curated row per status record of every accepted poll."""
-        rows = self.matched().join(self.accepted_polls().select("poll_id"), "poll_id", "left_semi")
-        return curate(rows)
+        """One curated row per status record of every accepted poll.
+
+        When the records are materialized, the curated rows are written once to
+        the work folder on first use, so zones, loads and exports share them.
+        """
+        if self.curated_rows is not None:
+            return self.curated_rows
+        rows = curate(self.matched().join(self.accepted_polls().select("poll_id"), "poll_id", "left_semi"))
+        if self.work_dir is None:
+            return rows
+        rows.write.mode("overwrite").parquet(f"{self.work_dir}/curated")
+        self.curated_rows = rows.sparkSession.read.parquet(f"{self.work_dir}/curated").select(*CURATED_COLUMNS)
+        return self.curated_rows
 
 
 def curated_occupancy(bikes: str = "num_bikes_available", capacity: str = "capacity") -> F.Column:

@@ -1,6 +1,5 @@
 """Feed parsing, validation and curation against a brute-force reading of the same documents."""
 
-import datetime as dt
 import json
 
 import feed_reference as R
@@ -130,7 +129,6 @@ def test_latest_curated_fails_without_accepted_poll(spark):
     only_bad = spark.createDataFrame([r for r in sample_files() if "T09" in r[0]], FILE_COLUMNS)
     with pytest.raises(I.NoCuratedPoll):
         I.latest_curated(only_bad)
-    assert dt.datetime  # the module is used for fixtures elsewhere
 
 
 def test_landing_area_reader_gives_same_polls(spark, tmp_path, records):
