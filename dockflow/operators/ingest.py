@@ -50,6 +50,7 @@ class FeedRecords:
     verdicts: DataFrame | None = None
     work_dir: str | None = None
     curated_rows: DataFrame | None = None
+    typed: DataFrame | None = None
 
     @classmethod
     def from_files(cls, files: DataFrame, materialize: bool = True, partitions: int | None = None,
@@ -81,6 +82,7 @@ class FeedRecords:
             "num_docks_available", "mechanical_available", "ebike_available", "is_installed", "is_renting",
             "is_returning", "null_bike_types")
         out = cls(docs, info, status, work_dir=folder)
+        out.typed = typed
         if folder is not None:
             out.poll_verdicts().write.mode("overwrite").parquet(f"{folder}/verdicts")
             out.verdicts = spark.read.parquet(f"{folder}/verdicts")
@@ -99,43 +101,45 @@ class FeedRecords:
         return (self.status.join(self.last_information(), ["poll_id", "station_id"], "left")
                 .withColumn("has_info", F.col("info_pos").isNotNull()))
 
-    def document_flags(self) -> DataFrame:
-        """One row per landed poll: which documents it has and whether they parse."""
-        return self.docs.groupBy("poll_id").agg(
-            F.max("snapshot_ts").alias("snapshot_ts"),
-            F.max("snapshot_date").alias("snapshot_date"),
-            F.bool_or(F.col("feed") == FD.INFORMATION).alias("has_information"),
-            F.bool_or(F.col("feed") == FD.STATUS).alias("has_status"),
-            F.bool_or(~F.col("parses")).alias("unparseable"),
-            F.bool_or("null_envelope").alias("null_envelope"),
-        )
-
     def poll_verdicts(self) -> DataFrame:
-        """One row per landed poll with the array of reasons it must not be loaded (empty: accepted)."""
-        polls = self.document_flags()
-        info = self.information.groupBy("poll_id").agg(
-            F.max(F.col("null_name").cast("int")).alias("null_name"),
-            F.max(((X.code_points("name") > NAME_MAX) | (X.code_points("commune") > COMMUNE_MAX)
-                   | (X.code_points("code_insee") > CODE_INSEE_MAX)).cast("int")).alias("too_long"))
-        status = self.status.groupBy("poll_id").agg(
-            F.max(F.coalesce(F.col("station_id") == 0, F.lit(True)).cast("int")).alias("bad_station_id"),
-            F.max(F.col("null_bike_types").cast("int")).alias("null_bike_types"))
+        """One row per landed poll with the array of reasons it must not be loaded (empty: accepted).
+
+        Document- and record-level checks are one conditional aggregation per
+        poll over the typed records; only the capacity checks need the join of
+        each status record to its station's information.
+        """
+        t = self.typed
+        is_info = F.col("feed") == FD.INFORMATION
+        is_status = F.col("feed") == FD.STATUS
+        record = F.col("pos").isNotNull()
+        long_text = ((X.code_points("name") > NAME_MAX) | (X.code_points("commune") > COMMUNE_MAX)
+                     | (X.code_points("code_insee") > CODE_INSEE_MAX))
+
+        def any_of(cond):
+            return F.bool_or(F.coalesce(cond, F.lit(False)))
+
+        per_poll = t.groupBy("poll_id").agg(
+            F.max("snapshot_ts").alias("snapshot_ts"), F.max("snapshot_date").alias("snapshot_date"),
+            any_of(is_info).alias("has_information"), any_of(is_status).alias("has_status"),
+            any_of(~F.col("parses")).alias("unparseable"), any_of(F.col("null_envelope")).alias("null_envelope"),
+            any_of(is_info & record & F.col("null_name")).alias("null_name"),
+            any_of(is_info & record & long_text).alias("too_long"),
+            any_of(is_status & record & F.coalesce(F.col("station_id") == 0, F.lit(True))).alias("bad_station_id"),
+            any_of(is_status & record & F.col("null_bike_types")).alias("null_bike_types"))
         matched = self.matched().groupBy("poll_id").agg(
-            F.max((F.col("has_info") & F.col("capacity").isNull()).cast("int")).alias("null_capacity"),
-            F.max(F.coalesce((F.col("capacity") > 0) & F.col("num_bikes_available").isNull(), F.lit(False))
-                  .cast("int")).alias("null_bikes"))
-        flags = (polls.join(info, "poll_id", "left").join(status, "poll_id", "left")
-                 .join(matched, "poll_id", "left"))
+            any_of(F.col("has_info") & F.col("capacity").isNull()).alias("null_capacity"),
+            any_of((F.col("capacity") > 0) & F.col("num_bikes_available").isNull()).alias("null_bikes"))
+        flags = per_poll.join(matched, "poll_id", "left")
         checks = {
             "missing_document": ~(F.col("has_information") & F.col("has_status")),
             "unparseable": F.col("unparseable"),
             "null_envelope": F.col("null_envelope"),
-            "null_name": F.col("null_name") == 1,
-            "bad_station_id": F.col("bad_station_id") == 1,
-            "null_bike_types": F.col("null_bike_types") == 1,
-            "null_capacity": F.col("null_capacity") == 1,
-            "null_bikes": F.col("null_bikes") == 1,
-            "too_long": F.col("too_long") == 1,
+            "null_name": F.col("null_name"),
+            "bad_station_id": F.col("bad_station_id"),
+            "null_bike_types": F.col("null_bike_types"),
+            "null_capacity": F.col("null_capacity"),
+            "null_bikes": F.col("null_bikes"),
+            "too_long": F.col("too_long"),
         }
         hits = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(r)) for r, c in checks.items()]))
         return flags.select("poll_id", "snapshot_ts", "snapshot_date", "has_information", "has_status",
