@@ -106,16 +106,12 @@ def _value_or_default(rec: Column, key: str, sql_type: str, default) -> Column:
 def truthy(v: Column) -> Column:
     """JSON value truthiness: false when absent, null, false, 0, "", [] or {}; true otherwise.
 
-    Strings are true unless empty, so "0" and "NON" are true.
+    Strings are true unless empty, so "0" and "NON" are true. Read from the
+    value's JSON text: a number is false only when it equals zero.
     """
-    kind = F.schema_of_variant(v)
     text = F.to_json(v)
-    numeric = ~(kind.isin("STRING", "BOOLEAN", "VOID") | kind.startswith("ARRAY") | kind.startswith("OBJECT"))
-    return (F.when(v.isNull(), F.lit(False))
-            .when(kind == "VOID", F.lit(False))
-            .when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-            .when(numeric, F.try_variant_get(v, "$", "double") != 0)
-            .otherwise(~text.isin('""', "[]", "{}")))
+    is_zero = ~text.startswith('"') & ~text.isin("true", "false") & (F.try_variant_get(v, "$", "double") == 0)
+    return ~(v.isNull() | text.isin("null", "false", '""', "[]", "{}") | F.coalesce(is_zero, F.lit(False)))
 
 
 def _info_exprs(r: Column) -> dict[str, Column]:
