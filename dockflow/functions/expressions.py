@@ -137,6 +137,19 @@ def from_epoch_seconds(seconds: str | Column) -> Column:
                                 F.pmod(rest, F.lit(60).cast("long")).cast("decimal(8,6)"))
 
 
+def truncate_to_hour(ts: str | Column) -> Column:
+    """The zone-less timestamp with minutes and seconds set to zero, read from its fields."""
+    t = col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def iso_seconds(ts: str | Column) -> Column:
+    """ISO 8601 text of a zone-less timestamp to the second (yyyy-MM-ddTHH:mm:ss), from its fields."""
+    t = col(ts)
+    return F.format_string("%04d-%02d-%02dT%02d:%02d:%02d", F.year(t), F.month(t), F.dayofmonth(t),
+                           F.hour(t), F.minute(t), F.second(t))
+
+
 def floor_div(num: str | Column, den: int) -> Column:
     """Integer division rounded down (``den`` > 0)."""
     n = col(num).cast("long")

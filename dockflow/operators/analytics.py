@@ -155,7 +155,7 @@ def station_flow_estimates(status: DataFrame) -> DataFrame:
     w = Window.partitionBy("station_id").orderBy("snapshot_ts")
     d = F.col("num_bikes_available").cast("long") - F.lag("num_bikes_available").over(w).cast("long")
     diffs = snaps.withColumn("d", d).where(F.col("d").isNotNull())
-    return (diffs.groupBy("station_id", F.date_trunc("hour", "snapshot_ts").cast("timestamp_ntz").alias("hour"))
+    return (diffs.groupBy("station_id", X.truncate_to_hour("snapshot_ts").alias("hour"))
             .agg(F.sum(F.when(F.col("d") < 0, -F.col("d")).otherwise(0)).cast("long").alias("departures"),
                  F.sum(F.when(F.col("d") > 0, F.col("d")).otherwise(0)).cast("long").alias("arrivals"),
                  F.count(F.lit(1)).alias("changes")))

@@ -317,7 +317,7 @@ def curated_documents(curated: DataFrame, polls: DataFrame) -> DataFrame:
     A poll's rows come from one landed document, so each group is bounded by
     the size of a single feed document.
     """
-    obj = F.struct(*[F.date_format("snapshot_ts", "yyyy-MM-dd'T'HH:mm:ss").alias("snapshot_ts") if k == "snapshot_ts"
+    obj = F.struct(*[X.iso_seconds("snapshot_ts").alias("snapshot_ts") if k == "snapshot_ts"
                      else F.col(k) for k in EXPORT_KEYS])
     per_poll = (curated.groupBy("poll_id")
                 .agg(F.sort_array(F.collect_list(F.struct(F.col("pos"), obj.alias("o")))).alias("rows"))

@@ -41,15 +41,17 @@ def test_latest_status_scan_is_pruned_and_pre_aggregated(spark):
     assert "partial_max" in text
 
 
+@pytest.mark.parametrize("zone", ["Europe/Paris", "Asia/Kolkata"])
 @pytest.mark.parametrize("name", ["hourly_trend", "daily_report_backfill", "alert_replay", "critical_episodes",
-                                  "station_flow_estimates", "late_loads", "history_gaps", "station_daily_stats"])
-def test_results_ignore_session_time_zone_and_partitions(spark, name):
+                                  "station_flow_estimates", "late_loads", "history_gaps", "station_daily_stats",
+                                  "export_curated_json", "landed_file_audit"])
+def test_results_ignore_session_time_zone_and_partitions(spark, name, zone):
     tables = data_dir("sf0.01")
     base = rows(getattr(jobs, name)(spark, tables).toPandas())
     old_tz = spark.conf.get("spark.sql.session.timeZone")
     old_parts = spark.conf.get("spark.sql.shuffle.partitions")
     try:
-        spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+        spark.conf.set("spark.sql.session.timeZone", zone)
         spark.conf.set("spark.sql.shuffle.partitions", "3")
         other = rows(getattr(jobs, name)(spark, tables).toPandas())
     finally:
