@@ -226,6 +226,21 @@ def landed_file_audit(files: DataFrame) -> DataFrame:
         X.whole_seconds_between("snapshot_ts", "landed_at").alias("delay_seconds"))
 
 
+LANDED_FILE_AUDIT_SQL = r"""
+WITH p AS (
+  SELECT path, min(landed_at) AS landed_at, count(*)::BIGINT AS copies, any_value(body) AS body
+  FROM feed_files GROUP BY path),
+q AS (
+  SELECT *, regexp_extract(path, '(?:^|/)(station_information|station_status)_(\d{8}T\d{6})\.json$', 1) AS f,
+            regexp_extract(path, '(?:^|/)(station_information|station_status)_(\d{8}T\d{6})\.json$', 2) AS s
+  FROM p)
+SELECT path, nullif(f, '') AS feed, nullif(s, '') AS poll_id, landed_at, copies,
+       strlen(body)::BIGINT AS bytes, json_valid(body) AS parses,
+       ((epoch_us(landed_at) - epoch_us(strptime(nullif(s, ''), '%Y%m%dT%H%M%S'))) // 1000000)::BIGINT AS delay_seconds
+FROM q
+"""
+
+
 def poll_coverage(files: DataFrame) -> DataFrame:
     """Per poll with both documents landed and parsed: how its two feeds agree."""
     fr = FeedRecords.from_files(files)
