@@ -42,15 +42,16 @@ def landed_documents(files: DataFrame, partitions: int | None = None) -> DataFra
     """One row per distinct landed document, copies removed, with its poll and feed.
 
     Rows with the same path are copies of one object, so one row per path is
-    kept. The copies are removed by a shuffle on the path into an explicit
-    number of partitions (default: twice the cluster's cores), which adaptive
-    execution does not merge, so the CPU-heavy parsing that follows runs on
-    every core instead of in a few large tasks. Files whose name is not a feed
-    document are ignored.
+    kept. The copies are removed with partial aggregation before the shuffle,
+    so an object listed very many times sends at most one copy per input
+    partition across the network. ``partitions`` optionally spreads the
+    distinct documents over that many tasks for parsing. Files whose name is
+    not a feed document are ignored.
     """
-    n = partitions or 2 * files.sparkSession.sparkContext.defaultParallelism
-    return (with_file_parts(files.repartition(n, "path").dropDuplicates(["path"]))
-            .where(F.col("poll_id").isNotNull()))
+    docs = files.dropDuplicates(["path"])
+    if partitions:
+        docs = docs.repartition(partitions, "path")
+    return with_file_parts(docs).where(F.col("poll_id").isNotNull())
 
 
 def read_landed_files(spark, landing_dir: str, feed: str | None = None) -> DataFrame:
