@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions import expressions as X
+from dockflow.functions import sequences as Seq
 from dockflow.functions import sql as S
 from dockflow.operators import kpis
 
@@ -113,15 +114,22 @@ def last_row_per_snapshot(status: DataFrame, columns: list[str]) -> DataFrame:
 
 def critical_episodes(status: DataFrame, stations: DataFrame,
                       low: int = X.LOW_PCT, high: int = X.HIGH_PCT) -> DataFrame:
-    """Runs of consecutive snapshots in the same critical state, per station."""
+    """Runs of consecutive snapshots in the same critical state, per station.
+
+    A run starts where the state differs from the previous snapshot's; the run
+    number is a running count of starts. Both steps work per station and day,
+    so a station with a very long history is not a single task.
+    """
     snaps = last_row_per_snapshot(status, ["num_bikes_available"])
     caps = stations.select("station_id", "capacity")
     pct = X.occupancy_pct("num_bikes_available", "capacity")
-    rows = snaps.join(caps, "station_id", "inner").withColumn("state", X.alert_type(pct, low, high))
-    w = Window.partitionBy("station_id").orderBy("snapshot_ts")
-    changed = F.coalesce((F.col("state") != F.lag("state").over(w))
-                         | F.lag("state").over(w).isNull() | F.col("state").isNull(), F.lit(True))
-    runs = rows.withColumn("run", F.sum(changed.cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = (snaps.join(caps, "station_id", "inner")
+            .select("station_id", "snapshot_ts", X.alert_type(pct, low, high).alias("state")))
+    with_prev = Seq.with_neighbor(rows, "station_id", "snapshot_ts", ["state"], "previous")
+    starts = with_prev.withColumn(
+        "starts", ~F.coalesce(F.col("state") == F.col("prev_state"), F.lit(False))
+        | F.col("state").isNull())
+    runs = Seq.running_count(starts.drop("prev_snapshot_ts", "prev_state"), "station_id", "snapshot_ts", "starts", "run")
     return (runs.where(F.col("state").isNotNull())
             .groupBy("station_id", "run")
             .agg(F.first("state").alias("alert_type"), F.min("snapshot_ts").alias("started_at"),
@@ -149,12 +157,17 @@ FROM g WHERE state IS NOT NULL GROUP BY station_id, state, grp
 
 
 def station_flow_estimates(status: DataFrame) -> DataFrame:
-    """Bike departures and arrivals per station and hour from consecutive snapshots."""
+    """Bike departures and arrivals per station and hour from consecutive snapshots.
+
+    The previous snapshot of each row is found per station and day (see
+    ``dockflow.functions.sequences``), so a hot station is spread over its days.
+    """
     snaps = (last_row_per_snapshot(status, ["num_bikes_available"])
-             .where(F.col("num_bikes_available").isNotNull()))
-    w = Window.partitionBy("station_id").orderBy("snapshot_ts")
-    d = F.col("num_bikes_available").cast("long") - F.lag("num_bikes_available").over(w).cast("long")
-    diffs = snaps.withColumn("d", d).where(F.col("d").isNotNull())
+             .where(F.col("num_bikes_available").isNotNull())
+             .select("station_id", "snapshot_ts", "num_bikes_available"))
+    paired = Seq.with_neighbor(snaps, "station_id", "snapshot_ts", ["num_bikes_available"], "previous")
+    d = F.col("num_bikes_available").cast("long") - F.col("prev_num_bikes_available").cast("long")
+    diffs = paired.withColumn("d", d).where(F.col("d").isNotNull())
     return (diffs.groupBy("station_id", X.truncate_to_hour("snapshot_ts").alias("hour"))
             .agg(F.sum(F.when(F.col("d") < 0, -F.col("d")).otherwise(0)).cast("long").alias("departures"),
                  F.sum(F.when(F.col("d") > 0, F.col("d")).otherwise(0)).cast("long").alias("arrivals"),
