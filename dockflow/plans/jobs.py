@@ -383,6 +383,5 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, split_fraction: floa
     """Held-out accuracy of the occupancy forecast against simple baselines, as one row."""
     result = models.forecast_backtest(*_hist(spark, tables_dir), split_fraction=split_fraction)
     return spark.createDataFrame(
-        [(float(result["model_rmse"] or 0.0), float(result["persistence_rmse"] or 0.0),
-          float(result["profile_rmse"] or 0.0), int(result["test_pairs"] or 0))],
+        [(result["model_rmse"], result["persistence_rmse"], result["profile_rmse"], int(result["test_pairs"] or 0))],
         "model_rmse double, persistence_rmse double, profile_rmse double, test_pairs bigint")

@@ -93,3 +93,12 @@ def test_approx_distinct_within_five_percent(spark):
     for d, n, s in exact:
         assert got[d].n_rows == n
         assert math.floor(s * 0.95) <= got[d].approx_stations <= math.ceil(s * 1.05)
+
+
+def test_forecast_backtest_held_out(spark):
+    row = jobs.forecast_backtest(spark, data_dir("sf0.1")).first()
+    assert row.test_pairs > 1000
+    # The learned forecast is at least as accurate as carrying the current occupancy forward.
+    assert row.model_rmse <= row.persistence_rmse * 1.01
+    sparse = jobs.forecast_backtest(spark, data_dir("sf0.001")).first()
+    assert sparse.model_rmse is None
