@@ -146,3 +146,26 @@ def test_landing_area_reader_gives_same_polls(spark, tmp_path, records):
     again = I.FeedRecords.from_files(files)
     assert {tuple(r) for r in again.reasons().collect()} == {tuple(r) for r in records.reasons().collect()}
     assert again.curated().count() == records.curated().count()
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_landed_tables_match_reference(spark, name):
+    import duckdb
+    from conftest import data_dir
+
+    from dockflow.sources import tables as T
+    tables = data_dir(name)
+    rows = duckdb.sql(f"SELECT path, landed_at, body FROM '{tables}/feed_files.parquet'").fetchall()
+    reasons, curated, st_info, st_status = R.evaluate(rows)
+    fr = I.FeedRecords.from_files(T.feed_files(spark, tables))
+    assert {tuple(r) for r in fr.reasons().collect()} == reasons
+    got = by_key([r.asDict() for r in fr.curated().collect()])
+    want = by_key(curated)
+    assert got.keys() == want.keys()
+    mismatches = [(k, c) for k in want for c, v in want[k].items() if got[k][c] != v]
+    assert not mismatches, mismatches[:5]
+    for df, expected_rows in ((fr.staging_stations(), st_info), (fr.staging_statuses(), st_status)):
+        g = by_key([r.asDict() for r in df.collect()])
+        w = by_key(expected_rows)
+        assert g.keys() == w.keys()
+        assert all({c: g[k][c] for c in w[k]} == w[k] for k in w)
