@@ -42,12 +42,12 @@ NAME_MAX, COMMUNE_MAX, CODE_INSEE_MAX = 512, 255, 10
 
 @dataclass
 class FeedRecords:
-    """Parsed documents, their cleaned records and each poll's verdict."""
+    """Parsed documents, their cleaned records and the checks of each poll."""
 
     docs: DataFrame
     information: DataFrame
     status: DataFrame
-    verdicts: DataFrame | None = None
+    checks: DataFrame | None = None
     work_dir: str | None = None
     curated_rows: DataFrame | None = None
     typed: DataFrame | None = None
@@ -57,7 +57,7 @@ class FeedRecords:
                    work_dir: str | None = None) -> "FeedRecords":
         """Parse the landed files once.
 
-        With ``materialize`` the typed records, then every poll's verdict, are
+        With ``materialize`` the typed records, then the checks of every poll, are
         written as Parquet tables under ``work_dir`` (default: a new folder
         under the shared checkpoint folder) and read back. Every query derived
         from them (validation, staging, curation, coverage, loads) reads
@@ -84,8 +84,8 @@ class FeedRecords:
         out = cls(docs, info, status, work_dir=folder)
         out.typed = typed
         if folder is not None:
-            out.poll_verdicts().write.mode("overwrite").parquet(f"{folder}/verdicts")
-            out.verdicts = spark.read.parquet(f"{folder}/verdicts")
+            out.poll_checks().write.mode("overwrite").parquet(f"{folder}/poll_checks")
+            out.checks = spark.read.parquet(f"{folder}/poll_checks")
         return out
 
     def last_information(self) -> DataFrame:
@@ -101,7 +101,7 @@ class FeedRecords:
         return (self.status.join(self.last_information(), ["poll_id", "station_id"], "left")
                 .withColumn("has_info", F.col("info_pos").isNotNull()))
 
-    def poll_verdicts(self) -> DataFrame:
+    def poll_checks(self) -> DataFrame:
         """One row per landed poll with the array of reasons it must not be loaded (empty: accepted).
 
         Document- and record-level checks are one conditional aggregation per
@@ -145,20 +145,20 @@ class FeedRecords:
         return flags.select("poll_id", "snapshot_ts", "snapshot_date", "has_information", "has_status",
                             "unparseable", "null_envelope", hits.alias("reasons"))
 
-    def _verdicts(self) -> DataFrame:
-        return self.verdicts if self.verdicts is not None else self.poll_verdicts()
+    def _checks_table(self) -> DataFrame:
+        return self.checks if self.checks is not None else self.poll_checks()
 
     def polls(self) -> DataFrame:
         """One row per landed poll: which documents it has and whether they parse."""
-        return self._verdicts().drop("reasons")
+        return self._checks_table().drop("reasons")
 
     def reasons(self) -> DataFrame:
         """One row per (poll_id, reason) for every poll that must not be loaded."""
-        return self._verdicts().select("poll_id", F.explode("reasons").alias("reason"))
+        return self._checks_table().select("poll_id", F.explode("reasons").alias("reason"))
 
     def accepted_polls(self) -> DataFrame:
         """Landed polls with no reason to reject them (small: one row per poll)."""
-        return self._verdicts().where(F.size("reasons") == 0).drop("reasons")
+        return self._checks_table().where(F.size("reasons") == 0).drop("reasons")
 
     def staging_stations(self) -> DataFrame:
         return (self.information.join(self.accepted_polls().select("poll_id"), "poll_id", "left_semi")

@@ -2,7 +2,7 @@
 
 import json
 
-import feed_reference as R
+import feed_brute_force as R
 import pytest
 from feed_samples import EXPECTED_REASONS, FILE_COLUMNS, sample_files
 
@@ -29,13 +29,13 @@ def by_key(rows):
     return {(r["poll_id"], r["pos"]): r for r in rows}
 
 
-def test_reasons_match_reference_and_expectations(records, expected):
+def test_reasons_match_brute_force_and_expectations(records, expected):
     got = {tuple(r) for r in records.reasons().collect()}
     assert got == expected[0]
     assert got == EXPECTED_REASONS
 
 
-def test_curated_rows_match_reference(records, expected):
+def test_curated_rows_match_brute_force(records, expected):
     got = by_key([r.asDict() for r in records.curated().collect()])
     want = by_key(expected[1])
     assert got.keys() == want.keys()
@@ -45,7 +45,7 @@ def test_curated_rows_match_reference(records, expected):
 
 
 @pytest.mark.parametrize("which", ["info", "status"])
-def test_staging_rows_match_reference(records, expected, which):
+def test_staging_rows_match_brute_force(records, expected, which):
     df = records.staging_stations() if which == "info" else records.staging_statuses()
     got = by_key([r.asDict() for r in df.collect()])
     want = by_key(expected[2] if which == "info" else expected[3])
@@ -149,7 +149,7 @@ def test_landing_area_reader_gives_same_polls(spark, tmp_path, records):
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_landed_tables_match_reference(spark, name):
+def test_landed_tables_match_brute_force(spark, name):
     import duckdb
     from conftest import data_dir
 
