@@ -216,6 +216,7 @@ def curated_rows(files: DataFrame) -> DataFrame:
 
 def landed_file_audit(files: DataFrame) -> DataFrame:
     """One row per distinct path: poll, feed, copies, size, parseability and landing delay."""
+    FD.accept_repeated_keys(files.sparkSession)
     per_path = files.groupBy("path").agg(
         F.count(F.lit(1)).alias("copies"), F.min("landed_at").alias("landed_at"), F.first("body").alias("body"))
     parts = FD.with_file_parts(per_path)

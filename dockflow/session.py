@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # coalesces shuffle partitions from runtime sizes, skew joins split hot keys,
-# and session time plays no part because every timestamp is zone-less.
+# session time plays no part because every timestamp is zone-less, and JSON
+# objects with a repeated key keep the last value, as common JSON readers do.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

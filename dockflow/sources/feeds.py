@@ -69,8 +69,18 @@ def read_landed_files(spark, landing_dir: str, feed: str | None = None) -> DataF
                     F.col("value").alias("body")))
 
 
+def accept_repeated_keys(spark) -> None:
+    """Parse objects with a repeated key as JSON readers commonly do: the last value wins.
+
+    Without this setting Spark refuses such documents, which would reject a
+    poll that any ordinary JSON reader accepts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parsed_documents(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Landed documents with the body parsed: ``doc`` is null when it is not valid JSON."""
+    accept_repeated_keys(files.sparkSession)
     return landed_documents(files, partitions).withColumn("doc", F.try_parse_json("body"))
 
 

@@ -72,6 +72,11 @@ def sample_files():
         [info(1, " Alpha\t", 16), info(2, "Bravo", 20), info(3, "Charlie", 80), info(5, "Echo", 20)],
         [status(1, 1, 15), status(2, 2, 18), status(3, 23, 57), status(5, 19, 1), status(6, 15, 15)])
     empty_status = poll("20240107T081000", [info(1)], status_body='{}')
+    # A made-up document whose record repeats a key; the last value counts.
+    repeated_key = poll("20240107T081500",
+                        info_body='{"data": {"stations": [{"station_id": 1, "name": "First", "name": "Second", '
+                                  '"capacity": 16, "capacity": 20}]}}',
+                        status_records=[status(1)])
     rejected = [
         poll("20240107T090000", [info(1)]),                                       # missing_document
         # A truncated body, corrupted on purpose for the test.
@@ -88,7 +93,7 @@ def sample_files():
         poll("20240107T095500", [info(1, name="x" * 513)], [status(1)]),            # too_long
         poll("20240107T100000", info_body='{"data": {"stations": null}}', status_records=[]),  # null_envelope
     ]
-    rows = good_a + good_b + empty_status + [r for p in rejected for r in p]
+    rows = good_a + good_b + empty_status + repeated_key + [r for p in rejected for r in p]
     # A landed object listed twice.
     rows.append(good_a[1])
     return rows

@@ -75,6 +75,11 @@ def test_cleaning_rules_on_known_records(records):
                      False, False, True, False]
 
 
+def test_repeated_keys_keep_the_last_value(records):
+    row = records.curated().where("poll_id = '20240107T081500'").first()
+    assert row.name == "Second" and row.capacity == 20
+
+
 def test_empty_status_document_is_an_accepted_poll(records):
     polls = {r.poll_id for r in records.accepted_polls().collect()}
     assert "20240107T081000" in polls
@@ -121,7 +126,7 @@ def test_zones_rerun_changes_nothing(spark, files, records, tmp_path):
     first = sorted(map(tuple, Z.curated_zone(spark, root).collect()))
     raw2 = Z.write_raw_zone(files, root).count()
     Z.write_zones(records, root)
-    assert raw1 == raw2 == 31
+    assert raw1 == raw2 == 33
     assert sorted(map(tuple, Z.curated_zone(spark, root).collect())) == first
 
 
@@ -142,7 +147,7 @@ def test_landing_area_reader_gives_same_polls(spark, tmp_path, records):
         target.write_text(body, encoding="utf-8")
         os.utime(target, (landed_at.timestamp(), landed_at.timestamp()))
     files = FD.read_landed_files(spark, str(landing))
-    assert files.count() == 31
+    assert files.count() == 33
     again = I.FeedRecords.from_files(files)
     assert {tuple(r) for r in again.reasons().collect()} == {tuple(r) for r in records.reasons().collect()}
     assert again.curated().count() == records.curated().count()
