@@ -19,8 +19,7 @@ def data_dir(name: str) -> str:
 def spark():
     session = build_session(
         "local[4]",
-        **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g",
-           "spark.sql.variant.allowDuplicateKeys": "true"})
+        **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dockflow-test-ckpt-"))
