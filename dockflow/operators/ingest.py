@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions import expressions as X
+from dockflow.functions import feed_sql as FS
 from dockflow.session import scratch_dir
 from dockflow.sources import feeds as FD
 
@@ -198,6 +199,36 @@ def curate(matched: DataFrame) -> DataFrame:
         curated_occupancy().cast("double").alias("occupancy_pct"))
 
 
+VALIDATE_FEED_POLLS_SQL = f"{FS.FEED_CTES}\nSELECT poll_id, reason FROM reasons"
+
+STAGING_STATIONS_SQL = f"""{FS.FEED_CTES}
+SELECT poll_id, pos, station_id, name, capacity, lat, lon, commune, code_insee
+FROM info WHERE poll_id IN (SELECT poll_id FROM accepted)
+"""
+
+STAGING_STATUSES_SQL = f"""{FS.FEED_CTES}
+SELECT poll_id, pos, station_id, num_bikes_available, num_docks_available, mechanical_available, ebike_available,
+       is_installed, is_renting, is_returning
+FROM status WHERE poll_id IN (SELECT poll_id FROM accepted)
+"""
+
+CURATED_COLUMNS_SQL = """
+SELECT poll_id, pos, strptime(poll_id, '%Y%m%dT%H%M%S') AS snapshot_ts, station_id, has_info,
+       name, capacity, lat, lon, commune, code_insee,
+       num_bikes_available, num_docks_available, mechanical_available, ebike_available,
+       is_installed, is_renting, is_returning,
+       CASE WHEN capacity > 0 THEN round_even(num_bikes_available::DOUBLE / capacity * 100, 1) ELSE 0.0 END AS occupancy_pct
+FROM matched"""
+
+CURATED_SQL = f"""{FS.FEED_CTES}{CURATED_COLUMNS_SQL}
+WHERE poll_id IN (SELECT poll_id FROM accepted)
+"""
+
+LATEST_CURATED_SQL = f"""{FS.FEED_CTES}{CURATED_COLUMNS_SQL}
+WHERE poll_id = (SELECT max(poll_id) FROM accepted)
+"""
+
+
 def validate_feed_polls(files: DataFrame) -> DataFrame:
     return FeedRecords.from_files(files).reasons()
 
