@@ -229,6 +229,62 @@ WHERE poll_id = (SELECT max(poll_id) FROM accepted)
 """
 
 
+UNLOADED_POLLS_SQL = f"""{FS.FEED_CTES},
+runs AS (SELECT poll_id, count(*)::BIGINT AS runs, arg_max(status, run_id) AS last_status
+         FROM ingestion_runs GROUP BY poll_id)
+SELECT docs.poll_id, has_info_doc AS has_information, has_status_doc AS has_status,
+       docs.poll_id IN (SELECT poll_id FROM reasons) AS rejected,
+       coalesce(runs.runs, 0)::BIGINT AS runs, runs.last_status
+FROM docs LEFT JOIN runs USING (poll_id)
+WHERE docs.poll_id NOT IN (SELECT poll_id FROM ingestion_runs WHERE status = 'success')
+"""
+
+POLL_COVERAGE_SQL = f"""{FS.FEED_CTES},
+ok AS (SELECT poll_id FROM docs WHERE has_info_doc AND has_status_doc AND NOT unparseable),
+pi AS (SELECT poll_id, station_id, count(*) AS n FROM info WHERE station_id IS NOT NULL GROUP BY ALL),
+ps AS (SELECT poll_id, station_id, count(*) AS n FROM status GROUP BY ALL),
+ni AS (SELECT poll_id, count(*) AS n FROM info GROUP BY ALL),
+both_sides AS (SELECT coalesce(ps.poll_id, pi.poll_id) AS poll_id, coalesce(ps.station_id, pi.station_id) AS station_id,
+                      coalesce(ps.n, 0) AS ns, pi.n AS ni
+               FROM ps FULL OUTER JOIN pi ON ps.poll_id = pi.poll_id AND ps.station_id = pi.station_id),
+agg AS (SELECT poll_id, sum(ns) AS status_records,
+               sum(CASE WHEN ni IS NULL THEN ns ELSE 0 END) AS status_without_info,
+               sum(CASE WHEN station_id IS NOT NULL AND ni > 0 AND ns = 0 THEN 1 ELSE 0 END) AS info_without_status,
+               sum(CASE WHEN station_id IS NOT NULL AND ns > 1 THEN ns - 1 ELSE 0 END) AS repeated_status,
+               sum(CASE WHEN station_id IS NOT NULL AND ni > 1 THEN ni - 1 ELSE 0 END) AS repeated_info
+        FROM both_sides GROUP BY poll_id)
+SELECT ok.poll_id, coalesce(ni.n, 0)::BIGINT AS info_records, coalesce(agg.status_records, 0)::BIGINT AS status_records,
+       coalesce(agg.status_without_info, 0)::BIGINT AS status_without_info,
+       coalesce(agg.info_without_status, 0)::BIGINT AS info_without_status,
+       coalesce(agg.repeated_status, 0)::BIGINT AS repeated_status,
+       coalesce(agg.repeated_info, 0)::BIGINT AS repeated_info
+FROM ok LEFT JOIN agg USING (poll_id) LEFT JOIN ni USING (poll_id)
+"""
+
+STATION_ATTRIBUTE_CHANGES_SQL = f"""{FS.FEED_CTES},
+parsed_info AS (SELECT DISTINCT poll_id FROM v WHERE feed = 'station_information' AND doc IS NOT NULL),
+p AS (
+  SELECT station_id, poll_id, name, capacity, lat, lon, commune, code_insee,
+         lag(poll_id) OVER w AS prev_poll_id, lag(name) OVER w AS prev_name, lag(capacity) OVER w AS prev_capacity,
+         lag(lat) OVER w AS prev_lat, lag(lon) OVER w AS prev_lon, lag(commune) OVER w AS prev_commune,
+         lag(code_insee) OVER w AS prev_code_insee
+  FROM last_info WHERE poll_id IN (SELECT poll_id FROM parsed_info)
+  WINDOW w AS (PARTITION BY station_id ORDER BY poll_id)),
+c AS (
+  SELECT *, list_filter([
+      CASE WHEN name IS DISTINCT FROM prev_name THEN 'name' END,
+      CASE WHEN capacity IS DISTINCT FROM prev_capacity THEN 'capacity' END,
+      CASE WHEN lat IS DISTINCT FROM prev_lat THEN 'lat' END,
+      CASE WHEN lon IS DISTINCT FROM prev_lon THEN 'lon' END,
+      CASE WHEN commune IS DISTINCT FROM prev_commune THEN 'commune' END,
+      CASE WHEN code_insee IS DISTINCT FROM prev_code_insee THEN 'code_insee' END], lambda x: x IS NOT NULL) AS changed
+  FROM p WHERE prev_poll_id IS NOT NULL)
+SELECT station_id, prev_poll_id, poll_id, prev_name AS old_name, name AS new_name,
+       prev_capacity AS old_capacity, capacity AS new_capacity, changed
+FROM c WHERE len(changed) > 0
+"""
+
+
 def validate_feed_polls(files: DataFrame) -> DataFrame:
     return FeedRecords.from_files(files).reasons()
 
