@@ -23,8 +23,9 @@ l AS (
   FROM v WHERE json_type(json_extract(doc, '$.data.stations')) = 'ARRAY'),
 r AS (SELECT poll_id, feed, unnest(recs) AS rec, (generate_subscripts(recs, 1) - 1)::INT AS pos FROM l)"""
 
-# Leading and trailing white space as Python's str.strip() sees it.
-WHITE = r"[\s\x{0b}\x{85}\p{Z}\x{1c}-\x{1f}]+"
+# White space as Python's str.strip() and str.split() see it (a regular-expression character class body).
+WHITE_CHARS = r"\s\x{0b}\x{85}\p{Z}\x{1c}-\x{1f}"
+WHITE = rf"[{WHITE_CHARS}]+"
 
 
 def strip(x: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions import expressions as X
+from dockflow.functions import feed_sql as FS
 from dockflow.operators import kpis, reports
 
 COMMANDS = ["kpi", "top_critiques", "station"]
@@ -31,6 +32,17 @@ def parse_bot_commands(messages: DataFrame) -> DataFrame:
                     F.when(F.col("cmd") == "/station", F.col("rest")).alias("argument")))
 
 
+PARSE_BOT_COMMANDS_SQL = rf"""
+WITH m AS (SELECT DISTINCT ON (chat_id, message_id) chat_id, message_id, sent_at, text FROM bot_messages),
+t AS (SELECT chat_id, message_id, sent_at, {FS.strip('text')} AS t FROM m WHERE text IS NOT NULL),
+k AS (SELECT *, regexp_replace(lower(regexp_extract(t, '^([^{FS.WHITE_CHARS}]+)', 1)), '@.*$', '') AS cmd,
+             {FS.strip(f"regexp_extract(t, '(?s)^[^{FS.WHITE_CHARS}]+(.*)$', 1)")} AS rest
+      FROM t)
+SELECT chat_id, message_id, sent_at, substr(cmd, 2) AS command, CASE WHEN cmd = '/station' THEN rest END AS argument
+FROM k WHERE cmd IN ('/kpi', '/top_critiques', '/station')
+"""
+
+
 def _substrings_of_length(text: F.Column, k: int) -> F.Column:
     """All substrings of ``text`` of exactly ``k`` characters."""
     starts = F.sequence(F.lit(1), F.greatest(F.char_length(text) - k + 1, F.lit(0)))
