@@ -174,3 +174,18 @@ def test_landed_tables_match_brute_force(spark, name):
         w = by_key(expected_rows)
         assert g.keys() == w.keys()
         assert all({c: g[k][c] for c in w[k]} == w[k] for k in w)
+
+
+def test_export_writes_one_file_per_poll(spark, records, tmp_path):
+    import glob
+
+    root = str(tmp_path / "zones")
+    docs = {r.poll_id: r.document for r in Z.write_curated_json(records, root).collect()}
+    folders = glob.glob(f"{root}/curated_json/snapshot_date=*/poll_id=*")
+    assert len(folders) == len(docs)
+    for folder in folders:
+        parts = [p for p in glob.glob(f"{folder}/part-*") if not p.endswith(".crc")]
+        assert len(parts) == 1
+        poll = folder.rsplit("poll_id=", 1)[1]
+        with open(parts[0], encoding="utf-8") as f:
+            assert json.loads(f.read()) == json.loads(docs[poll])
