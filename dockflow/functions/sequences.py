@@ -25,40 +25,41 @@ def with_neighbor(df: DataFrame, key: str, order: str, columns: list[str], direc
     """Add the previous (or next) row's ``order`` and ``columns`` within each key.
 
     New columns are ``<prefix><name>`` (default prefix ``prev_`` or ``next_``);
-    they are null for the key's first (or last) row.
+    they are null for the key's first (or last) row. The rows are shuffled once,
+    by (key, day); each day's edge row is read from the same partitions and
+    only those (one per key and day) move again to find the neighbouring day.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
     prefix = prefix or ("prev_" if direction == "previous" else "next_")
     fields = [order, *columns]
-    d = _with_day(df, order)
+    shift, other = (F.lag, F.lead) if direction == "previous" else (F.lead, F.lag)
     in_day = Window.partitionBy(key, "_day").orderBy(order)
-    shift = F.lag if direction == "previous" else F.lead
-    inner = d.select("*", *[shift(c).over(in_day).alias(f"_in_{c}") for c in fields],
-                     shift(F.lit(1)).over(in_day).isNull().alias("_edge"))
-    # Per key and day: the day's last row (for the next day's first row) or first row (for the
-    # previous day's last row), then the neighbouring day's edge row over one row per day.
-    pick = F.max if direction == "previous" else F.min
-    days = d.groupBy(key, "_day").agg(pick(F.struct(*fields)).alias("_edge_row"))
+    inner = _with_day(df, order).select(
+        "*", *[shift(c).over(in_day).alias(f"_in_{c}") for c in fields],
+        shift(F.lit(1)).over(in_day).isNull().alias("_edge"),
+        other(F.lit(1)).over(in_day).isNull().alias("_far_edge"))
+    # The day's last row (looking back) or first row (looking ahead) serves the neighbouring day.
+    days = inner.where("_far_edge").select(key, "_day", F.struct(*fields).alias("_edge_row"))
     over_days = Window.partitionBy(key).orderBy("_day")
     days = days.select(key, "_day", shift("_edge_row").over(over_days).alias("_other_day"))
-    joined = inner.join(days, [key, "_day"], "left")
-    out = joined.select(
-        *[c for c in df.columns],
-        *[F.when(F.col("_edge"), F.col(f"_other_day.{c}")).otherwise(F.col(f"_in_{c}")).alias(f"{prefix}{c}")
-          for c in fields])
-    return out
+    return (inner.join(days, [key, "_day"], "left")
+            .select(*df.columns,
+                    *[F.when(F.col("_edge"), F.col(f"_other_day.{c}")).otherwise(F.col(f"_in_{c}")).alias(f"{prefix}{c}")
+                      for c in fields]))
 
 
 def running_count(df: DataFrame, key: str, order: str, flag: str, name: str) -> DataFrame:
     """Add ``name``: the number of rows with a true ``flag`` up to and including each row, per key.
 
-    Counted per (key, day), then offset by the totals of the key's earlier days.
+    Counted per (key, day), then offset by the totals of the key's earlier days,
+    which are read from the same partitions as one row per key and day.
     """
+    in_day = Window.partitionBy(key, "_day").orderBy(order)
     d = _with_day(df, order).withColumn("_f", F.coalesce(F.col(flag), F.lit(False)).cast("long"))
-    in_day = Window.partitionBy(key, "_day").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    inner = d.withColumn("_in", F.sum("_f").over(in_day))
-    days = d.groupBy(key, "_day").agg(F.sum("_f").alias("_total"))
+    inner = d.select("*", F.sum("_f").over(in_day.rowsBetween(Window.unboundedPreceding, 0)).alias("_in"),
+                     F.lead(F.lit(1)).over(in_day).isNull().alias("_last"))
+    days = inner.where("_last").select(key, "_day", F.col("_in").alias("_total"))
     before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(key, "_day", F.coalesce(F.sum("_total").over(before), F.lit(0).cast("long")).alias("_before"))
     return (inner.join(days, [key, "_day"], "left")
