@@ -137,6 +137,21 @@ def from_epoch_seconds(seconds: str | Column) -> Column:
                                 F.pmod(rest, F.lit(60).cast("long")).cast("decimal(8,6)"))
 
 
+def utc_wall_clock(instant: str | Column) -> Column:
+    """A zone-aware timestamp (an instant) as zone-less UTC wall-clock time, with microseconds.
+
+    Computed from the instant's epoch microseconds, so the session time zone plays no part.
+    """
+    micros = F.unix_micros(col(instant))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), floor_div(micros, 86_400_000_000).cast("int"))
+    rest = F.pmod(micros, F.lit(86_400_000_000).cast("long"))
+    seconds = (F.pmod(rest, F.lit(60_000_000).cast("long")).cast("decimal(14,0)") / 1_000_000).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                floor_div(rest, 3_600_000_000).cast("int"),
+                                floor_div(F.pmod(rest, F.lit(3_600_000_000).cast("long")), 60_000_000).cast("int"),
+                                seconds)
+
+
 def truncate_to_hour(ts: str | Column) -> Column:
     """The zone-less timestamp with minutes and seconds set to zero, read from its fields."""
     t = col(ts)

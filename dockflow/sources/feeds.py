@@ -65,7 +65,7 @@ def read_landed_files(spark, landing_dir: str, feed: str | None = None) -> DataF
     return (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
             .option("pathGlobFilter", pattern).text(landing_dir)
             .select(F.col("_metadata.file_path").alias("path"),
-                    F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+                    X.utc_wall_clock("_metadata.file_modification_time").alias("landed_at"),
                     F.col("value").alias("body")))
 
 

@@ -77,3 +77,15 @@ def test_epoch_and_hour_truncation(spark, zone):
         assert r.iso == t.strftime("%Y-%m-%dT%H:%M:%S")
         assert r.back == t.replace(microsecond=0)
     spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
+def test_utc_wall_clock_of_an_instant(spark, zone):
+    import datetime as dt
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    df = spark.createDataFrame([(1_700_000_123_456_789,), (0,), (86_399_999_999,)], "m long")
+    got = [r.t for r in df.select(X.utc_wall_clock(F.timestamp_micros("m")).alias("t")).collect()]
+    spark.conf.set("spark.sql.session.timeZone", old)
+    epoch = dt.datetime(1970, 1, 1)
+    assert got == [epoch + dt.timedelta(microseconds=m) for m in (1_700_000_123_456_789, 0, 86_399_999_999)]
