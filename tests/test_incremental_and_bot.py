@@ -73,3 +73,14 @@ def test_answers_cover_every_command(spark):
         assert (n == 0) == reply.startswith("Aucune")
         if n:
             assert len(reply.split("\n")) == n
+
+
+def test_kpi_reply_shows_every_figure(spark):
+    tables = data_dir("sf0.01")
+    reply = jobs.kpi_reply(spark, tables).first()
+    for figure in ("total_stations", "total_bikes", "total_mechanical", "total_ebike", "total_docks",
+                   "stations_quasi_vides", "stations_quasi_pleines"):
+        assert str(reply[figure]) in reply.message
+    assert f"{reply.avg_occupancy_pct:.1f}%" in reply.message
+    answers = jobs.answer_bot_commands(spark, tables).where("command = 'kpi'").select("reply").distinct().collect()
+    assert [r.reply for r in answers] == [reply.message]
