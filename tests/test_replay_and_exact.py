@@ -33,8 +33,9 @@ SELECT tick, rank::INT AS rank, station_id, pct AS occupancy_pct, alert_type FRO
 """
 
 
-def test_alert_replay_matches_brute_force(spark):
-    tables = data_dir("sf0.001")
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_alert_replay_matches_brute_force(spark, name):
+    tables = data_dir(name)
     assert_same(jobs.alert_replay(spark, tables), duck(tables, ALERT_REPLAY_BRUTE_FORCE))
 
 
