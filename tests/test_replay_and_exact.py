@@ -103,3 +103,23 @@ def test_forecast_backtest_held_out(spark):
     assert row.model_rmse <= row.persistence_rmse * 1.01
     sparse = jobs.forecast_backtest(spark, data_dir("sf0.001")).first()
     assert sparse.model_rmse is None
+
+
+def test_risk_classifier_held_out_auc(spark):
+    from dockflow.operators import models
+    from dockflow.sources import tables as T
+    tables = data_dir("sf0.1")
+    result = models.risk_backtest(T.station_status(spark, tables), T.stations(spark, tables))
+    assert result["test_pairs"] > 1000
+    # Better than chance at telling which next snapshots are critical.
+    assert result["auc"] > 0.7
+
+
+def test_usage_clusters_have_structure(spark):
+    from dockflow.operators import models
+    from dockflow.sources import tables as T
+    tables = data_dir("sf0.1")
+    assert models.cluster_silhouette(T.station_status(spark, tables), T.stations(spark, tables)) > 0.2
+    clusters = jobs.station_usage_clusters(spark, tables)
+    assert clusters.count() == clusters.select("station_id").distinct().count()
+    assert clusters.select("cluster").distinct().count() <= 4
