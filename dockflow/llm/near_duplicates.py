@@ -43,8 +43,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingles(text: str, words: int) -> np.ndarray:
-    """Hashes of the distinct runs of ``words`` words, ascending; a shorter text is one run.
+def shingle_hashes(text: str, words: int) -> np.ndarray:
+    """Hashes of the runs of ``words`` words in a text's order; a shorter text is one run.
 
     Words are split at ASCII white space, and A-Z are lower-cased.
     """
@@ -56,7 +56,12 @@ def shingles(text: str, words: int) -> np.ndarray:
     out = np.full(len(hashes) - width + 1, width, np.uint64)
     for k in range(width):
         out = _mixed(out * np.uint64(0x9E3779B97F4A7C15) + hashes[k:len(hashes) - width + 1 + k])
-    return np.unique(out)
+    return out
+
+
+def shingles(text: str, words: int) -> np.ndarray:
+    """The distinct ``shingle_hashes``, ascending."""
+    return np.unique(shingle_hashes(text, words))
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
@@ -110,7 +115,7 @@ def reached(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def _grouped(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+def grouped(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """The rows of each key, from batches in which equal keys follow one another."""
     rest: list[pd.DataFrame] = []
     for batch in batches:
@@ -133,7 +138,7 @@ def _links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a, b = [], []
-        for group in _grouped(batches, "block"):
+        for group in grouped(batches, "block"):
             group = group.drop_duplicates("set")
             if len(group) > 1:
                 keys = group["set"].to_numpy()

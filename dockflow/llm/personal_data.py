@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm.common import id_and_text, read_table
+from dockflow.llm.common import id_and_text, read_table, send_package
 
 #: In the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "iban", "id_number")
@@ -134,6 +134,7 @@ def redacted(docs: DataFrame) -> DataFrame:
     def clean(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: None if t is None else redact(t))
 
+    send_package(docs.sparkSession)
     out = docs.withColumn("text", clean("text"))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 

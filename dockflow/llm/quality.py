@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm.common import id_and_text, read_table
+from dockflow.llm.common import id_and_text, read_table, send_package
 
 #: Buckets of hashed words.
 BUCKETS = 2048
@@ -147,6 +147,17 @@ def quality_scores(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     return id_and_text(docs).mapInPandas(run, "doc_id long, score double")
 
 
+def good_documents(docs: DataFrame, model: FactorisationMachine, keep_from: float = KEEP_FROM) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``keep_from`` or more, with all columns."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.scores([features(t or "") for t in texts]))
+
+    send_package(docs.sparkSession)
+    return docs.where(score(F.col("text")) >= keep_from)
+
+
 def id_remainder(n: int):
     """The checksum of a document's id as text, modulo ``n``: splits documents into folds."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
