@@ -21,18 +21,24 @@ from dockflow.functions import sql as S
 from dockflow.operators import kpis
 
 
-def _order_key_share(crit: int | F.Column, total: F.Column) -> F.Column:
-    return (crit.cast("double") / total.cast("double"))
+_DIGITS = 10 ** 9
+
+
+def _share_digits(part: F.Column, total: F.Column) -> list[F.Column]:
+    """The first 18 decimal digits of a share, as two integers: different shares of less than 10^9 rows differ in them."""
+    first = part.cast("long") * _DIGITS
+    return [F.call_function("div", first, total), F.call_function("div", (first % total) * _DIGITS, total)]
 
 
 def most_critical_stations(status: DataFrame, stations: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stations most often critical (nearly empty or full) over the history."""
     dur = kpis.critical_duration(status, stations)
     crit = F.col("snapshots_quasi_vide") + F.col("snapshots_quasi_pleine")
-    ranked = (dur.withColumn("share_key", _order_key_share(crit, F.col("total_snapshots")))
-              .orderBy(F.desc("share_key"), "station_id").limit(k))
+    first, rest = _share_digits(crit, F.col("total_snapshots").cast("long"))
+    ranked = (dur.withColumn("share_first", first).withColumn("share_rest", rest)
+              .orderBy(F.desc("share_first"), F.desc("share_rest"), "station_id").limit(k))
     # At most k rows reach this window.
-    w = Window.orderBy(F.desc("share_key"), "station_id")
+    w = Window.orderBy(F.desc("share_first"), F.desc("share_rest"), "station_id")
     return ranked.select(
         F.row_number().over(w).cast("int").alias("rank"), "station_id", "name",
         "snapshots_quasi_vide", "snapshots_quasi_pleine", "total_snapshots",

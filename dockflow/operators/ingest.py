@@ -285,22 +285,6 @@ FROM c WHERE len(changed) > 0
 """
 
 
-def validate_feed_polls(files: DataFrame) -> DataFrame:
-    return FeedRecords.from_files(files).reasons()
-
-
-def staging_stations(files: DataFrame) -> DataFrame:
-    return FeedRecords.from_files(files).staging_stations()
-
-
-def staging_statuses(files: DataFrame) -> DataFrame:
-    return FeedRecords.from_files(files).staging_statuses()
-
-
-def curated_rows(files: DataFrame) -> DataFrame:
-    return FeedRecords.from_files(files).curated()
-
-
 def landed_file_audit(files: DataFrame) -> DataFrame:
     """One row per distinct path: poll, feed, copies, size, parseability and landing delay."""
     FD.accept_repeated_keys(files.sparkSession)
@@ -310,7 +294,7 @@ def landed_file_audit(files: DataFrame) -> DataFrame:
     return parts.select(
         "path", "feed", "poll_id", "landed_at", "copies",
         F.octet_length("body").cast("long").alias("bytes"),
-        F.try_parse_json("body").isNotNull().alias("parses"),
+        FD.is_json("body").alias("parses"),
         X.whole_seconds_between("snapshot_ts", "landed_at").alias("delay_seconds"))
 
 
@@ -428,8 +412,3 @@ def curated_documents(curated: DataFrame, polls: DataFrame) -> DataFrame:
     return (polls.select("poll_id", "snapshot_date").join(per_poll, "poll_id", "left")
             .select("poll_id", "snapshot_date",
                     F.coalesce(F.to_json(F.col("rows"), {"ignoreNullFields": "false"}), F.lit("[]")).alias("document")))
-
-
-def export_curated_json(files: DataFrame) -> DataFrame:
-    fr = FeedRecords.from_files(files)
-    return curated_documents(fr.curated(), fr.accepted_polls()).select("poll_id", "document")

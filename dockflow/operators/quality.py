@@ -26,11 +26,10 @@ def _rules(df: DataFrame, table: str, key: str, rules: list[tuple[str, F.Column]
 
 
 def _duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
-    """One row per row whose key is shared, built from counts: no self-join."""
-    dup = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return dup.select(F.lit(table).alias("table_name"),
-                      F.explode(F.array_repeat(F.col(key).cast("long"), F.col("n").cast("int"))).alias("row_key"),
-                      F.lit("duplicate_key").alias("rule"))
+    """One row per row whose key is shared; a key repeated very often stays spread over tasks."""
+    shared = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(key)
+    return df.select(key).join(shared, key, "left_semi").select(
+        F.lit(table).alias("table_name"), F.col(key).cast("long").alias("row_key"), F.lit("duplicate_key").alias("rule"))
 
 
 def constraint_violations(stations: DataFrame, status: DataFrame) -> DataFrame:

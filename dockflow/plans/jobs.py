@@ -239,13 +239,13 @@ def ingest_feed_documents(spark: SparkSession, tables_dir: str, zones_root: str
 
 
 def staging_stations(spark: SparkSession, tables_dir: str, zones_root: str | None = None) -> DataFrame:
-    _, _, paths = _zones(spark, tables_dir, zones_root)
-    return spark.read.parquet(paths["staging_stations"]).select(*ingest.STAGING_STATION_COLUMNS)
+    records, _, paths = _zones(spark, tables_dir, zones_root)
+    return zones.staging_zone(spark, paths["staging_stations"], records.information, ingest.STAGING_STATION_COLUMNS)
 
 
 def staging_statuses(spark: SparkSession, tables_dir: str, zones_root: str | None = None) -> DataFrame:
-    _, _, paths = _zones(spark, tables_dir, zones_root)
-    return spark.read.parquet(paths["staging_statuses"]).select(*ingest.STAGING_STATUS_COLUMNS)
+    records, _, paths = _zones(spark, tables_dir, zones_root)
+    return zones.staging_zone(spark, paths["staging_statuses"], records.status, ingest.STAGING_STATUS_COLUMNS)
 
 
 def poll_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A poll fetches two documents, station information and station status, named
 ``YYYY/MM/DD/<feed>_<yyyyMMdd'T'HHmmss>.json``; the stamp is the poll id and
-its time is the snapshot time. Documents are parsed once into Spark's
-VARIANT type, which keeps the difference between an absent key and an
+its time is the snapshot time. Each record of a document becomes one value of
+Spark's VARIANT type, which keeps the difference between an absent key and an
 explicit JSON null that the cleaning rules depend on. Parallelism comes
 from the number of documents; records are exploded with their array position.
 """
@@ -78,10 +78,45 @@ def accept_repeated_keys(spark) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+# A body is wrapped as the first of two array elements. If it holds anything but one
+# JSON value, the second element is not the marker, or there are more or fewer than two.
+_END = "end of body"
+_RECORDS = "array<struct<data: struct<stations: array<variant>>, end: string>>"
+
+
+def _wrapped(body: str) -> Column:
+    return F.concat(F.lit("["), F.col(body), F.lit(f',{{"end":"{_END}"}}]'))
+
+
+def _is_whole(parsed: Column) -> Column:
+    return F.coalesce((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["end"] == _END), F.lit(False))
+
+
+def is_json(body: str = "body") -> Column:
+    """Whether a text is exactly one JSON value, of any size."""
+    # Values that are no objects don't fit the record type; they are small enough for one VARIANT.
+    other = F.try_parse_json(_wrapped(body))
+    return (_is_whole(F.from_json(_wrapped(body), _RECORDS))
+            | F.coalesce((F.size(F.try_variant_get(other, "$", "array<variant>")) == 2)
+                         & (F.try_variant_get(other, "$[1].end", "string") == _END), F.lit(False)))
+
+
 def parsed_documents(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Landed documents with the body parsed: ``doc`` is null when it is not valid JSON."""
+    """Landed documents with ``parses`` (exactly one JSON value), ``null_envelope`` and ``records``.
+
+    ``records`` is ``data.stations`` with one VARIANT per record, so a document may
+    be larger than a VARIANT. It is null when absent, null or no array; only then
+    the envelope itself is looked at.
+    """
     accept_repeated_keys(files.sparkSession)
-    return landed_documents(files, partitions).withColumn("doc", F.try_parse_json("body"))
+    docs = landed_documents(files, partitions).withColumn("read", F.from_json(_wrapped("body"), _RECORDS))
+    whole = _is_whole(F.col("read"))
+    docs = docs.withColumn("records", F.when(whole, F.get("read", F.lit(0))["data"]["stations"]))
+    return (docs.withColumn("parses", F.when(F.col("records").isNotNull(), F.lit(True)).otherwise(is_json("body")))
+            .withColumn("null_envelope", F.when(F.col("records").isNull() & F.col("parses"),
+                                                F.coalesce(envelope_is_null(F.try_parse_json("body")), F.lit(False)))
+                        .otherwise(F.lit(False)))
+            .drop("read", "body"))
 
 
 def _get(v: Column, path: str) -> Column:
@@ -98,16 +133,6 @@ def envelope_is_null(doc: Column) -> Column:
     return _is_json_null(_get(doc, "$.data")) | _is_json_null(_get(doc, "$.data.stations"))
 
 
-def document_records(docs: DataFrame) -> DataFrame:
-    """Explode ``data.stations`` of each parsed document into (pos, rec).
-
-    An absent or null envelope, or one that is not an array, gives no records.
-    """
-    records = F.try_variant_get("doc", "$.data.stations", "array<variant>")
-    return docs.select("poll_id", "feed", "snapshot_ts", "snapshot_date",
-                       F.posexplode(records).alias("pos", "rec"))
-
-
 def _value_or_default(rec: Column, key: str, sql_type: str, default) -> Column:
     """Absent key: ``default``; explicit null: null; otherwise the value as ``sql_type``."""
     v = _get(rec, f"$.{key}")
@@ -164,14 +189,7 @@ def typed_records(docs: DataFrame) -> DataFrame:
 
     Document-level facts (``parses``, ``null_envelope``) are carried on every row.
     """
-    # Document-level facts and the record array are taken first and the parsed
-    # document dropped, so exploding does not copy the whole document per record.
-    per_doc = docs.select(
-        "poll_id", "feed", "snapshot_ts", "snapshot_date",
-        F.col("doc").isNotNull().alias("parses"),
-        F.when(F.col("doc").isNotNull(), envelope_is_null(F.col("doc"))).otherwise(F.lit(False)).alias("null_envelope"),
-        F.try_variant_get("doc", "$.data.stations", "array<variant>").alias("records"))
-    exploded = per_doc.select(
+    exploded = docs.select(
         "poll_id", "feed", "snapshot_ts", "snapshot_date", "parses", "null_envelope",
         F.posexplode_outer("records").alias("pos", "rec"))
     r = F.col("rec")
@@ -186,59 +204,9 @@ def typed_records(docs: DataFrame) -> DataFrame:
         *info.values(), *status.values())
 
 
-def information_fields(records: DataFrame) -> DataFrame:
-    """Cleaned station-information records, with the flags validation needs.
-
-    name is stripped of leading and trailing Unicode white space; absent keys
-    take defaults ('' for text, 0 for capacity, null for position); explicit
-    nulls stay null.
-    """
-    r = F.col("rec")
-    name_v = _get(r, "$.name")
-    name = F.when(name_v.isNull(), F.lit("")).otherwise(X.strip_text(F.try_variant_get(name_v, "$", "string")))
-    return records.select(
-        "poll_id", "snapshot_ts", "snapshot_date", F.col("pos").cast("int").alias("pos"),
-        F.try_variant_get(r, "$.station_id", "bigint").alias("station_id"),
-        name.alias("name"),
-        _value_or_default(r, "capacity", "int", 0).alias("capacity"),
-        F.try_variant_get(r, "$.lat", "double").alias("lat"),
-        F.try_variant_get(r, "$.lon", "double").alias("lon"),
-        _value_or_default(r, "nom_arrondissement_communes", "string", "").alias("commune"),
-        _value_or_default(r, "code_insee_commune", "string", "").alias("code_insee"),
-        _is_json_null(name_v).alias("null_name"),
-    )
-
-
 def _type_count(e: Column, key: str) -> Column:
     return F.coalesce(F.try_variant_get(e, f"$.{key}", "int"), F.lit(0))
 
 
 def _type_count_is_null(e: Column) -> Column:
     return (_is_json_null(e) | _is_json_null(_get(e, "$.mechanical")) | _is_json_null(_get(e, "$.ebike")))
-
-
-def status_fields(records: DataFrame) -> DataFrame:
-    """Cleaned station-status records, with the flags validation needs.
-
-    Bike types are totalled over every object of the list, absent entries
-    counting 0; flags follow JSON truthiness.
-    """
-    r = F.col("rec")
-    types_v = _get(r, "$.num_bikes_available_types")
-    types = F.coalesce(F.try_variant_get(r, "$.num_bikes_available_types", "array<variant>"),
-                       F.array().cast("array<variant>"))
-    mech = F.aggregate(types, F.lit(0), lambda acc, e: acc + _type_count(e, "mechanical"))
-    ebike = F.aggregate(types, F.lit(0), lambda acc, e: acc + _type_count(e, "ebike"))
-    bad_types = _is_json_null(types_v) | F.exists(types, _type_count_is_null)
-    return records.select(
-        "poll_id", "snapshot_ts", "snapshot_date", F.col("pos").cast("int").alias("pos"),
-        F.try_variant_get(r, "$.station_id", "bigint").alias("station_id"),
-        _value_or_default(r, "num_bikes_available", "int", 0).alias("num_bikes_available"),
-        _value_or_default(r, "num_docks_available", "int", 0).alias("num_docks_available"),
-        mech.cast("int").alias("mechanical_available"),
-        ebike.cast("int").alias("ebike_available"),
-        truthy(_get(r, "$.is_installed")).alias("is_installed"),
-        truthy(_get(r, "$.is_renting")).alias("is_renting"),
-        truthy(_get(r, "$.is_returning")).alias("is_returning"),
-        bad_types.alias("null_bike_types"),
-    )

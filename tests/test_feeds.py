@@ -7,6 +7,8 @@ import pytest
 from feed_samples import EXPECTED_REASONS, FILE_COLUMNS, sample_files
 
 from dockflow.operators import ingest as I
+from dockflow.plans import jobs
+from dockflow.sources import feeds as FD
 from dockflow.sources import zones as Z
 
 
@@ -189,3 +191,32 @@ def test_export_writes_one_file_per_poll(spark, records, tmp_path):
         poll = folder.rsplit("poll_id=", 1)[1]
         with open(parts[0], encoding="utf-8") as f:
             assert json.loads(f.read()) == json.loads(docs[poll])
+
+
+@pytest.mark.parametrize("body, valid", [
+    ('{"data": {"stations": []}}', True), ('{"a": 1} x', False), ('{"a": 1}{"b": 2}', False), ('{"a": 1}}', False),
+    ('{"a": 1},{"b": 2}', False), ('[1, 2]', True), ('5', True), ('null', True), ('', False), (' ', False), (None, False),
+    ('{"data": 5}', True), ('{"data": {"stations": {}}}', True), ('{"data": ', False), ('{"a": 1}]', False),
+    (' {"data": {"stations": [{"station_id": 1}]}}\n', True), ('{"data": {"stations": [{"station_id": 1}]}} {}', False)])
+def test_a_body_is_exactly_one_json_value(spark, body, valid):
+    files = spark.createDataFrame([("2024/01/07/station_status_20240107T080000.json", None, body)], FILE_COLUMNS)
+    assert FD.parsed_documents(files).first()["parses"] is valid
+    assert I.landed_file_audit(files).first()["parses"] is valid
+
+
+def test_a_document_may_be_larger_than_a_single_variant(spark):
+    # One made-up record is repeated until the document has 140 MB.
+    record = '{"station_id": 7, "name": "' + "x" * 1000 + '"}'
+    n = 140_000_000 // len(record)
+    files = spark.range(1).selectExpr(
+        "'2024/01/07/station_information_20240107T080000.json' AS path", "CAST(NULL AS timestamp_ntz) AS landed_at",
+        f"""concat('{{"data": {{"stations": [', repeat('{record},', {n - 1} + CAST(id AS int)), '{record}', ']}}}}') AS body""")
+    row = FD.parsed_documents(files).selectExpr("parses", "size(records) AS n").first()
+    assert row["parses"] and row["n"] == n
+
+
+def test_staging_has_no_rows_when_no_poll_is_accepted(spark, tmp_path):
+    files = spark.createDataFrame([("2024/01/07/station_status_20240107T080000.json", None, "{")], FILE_COLUMNS)
+    files.write.parquet(str(tmp_path / "feed_files.parquet"))
+    assert jobs.staging_stations(spark, str(tmp_path)).count() == 0
+    assert jobs.staging_statuses(spark, str(tmp_path)).count() == 0
