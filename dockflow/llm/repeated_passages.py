@@ -150,7 +150,7 @@ def _pieces(texts: DataFrame, classes: DataFrame, length: int) -> DataFrame:
                                      raw[w["start"]:w["start"] + w["windows"] + length - 1]) for w in r.wanted],
                                    columns=["anchor", "doc_id", "start", "lead", "span", "sole", "data"])
 
-    return stored(texts.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInPandas(
+    return stored(texts.join(wanted.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "wanted").mapInPandas(
         cut, "anchor long, doc_id long, start int, lead int, span int, sole boolean, data binary"), "stretches")
 
 
@@ -263,7 +263,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     rows.append((doc_id, len(raw), [{"start": a, "until": b} for a, b in removed], kept))
                 yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "removed", "kept"])
 
-    return texts.join(spans, "doc_id", "left").mapInPandas(
+    return texts.join(spans.hint("shuffle_hash"), "doc_id", "left").mapInPandas(
         run, "doc_id long, n_bytes long, removed array<struct<start: int, until: int>>, kept binary")
 
 
