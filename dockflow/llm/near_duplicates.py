@@ -133,8 +133,25 @@ def grouped(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]
         yield pd.concat(rest)
 
 
-def _links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """(a, b): each set linked to the first of its component within its block; ``members`` has block, set and doc_id."""
+def _full_sets(near: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """``near`` with each set's hashes, from one reading of the texts."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at:at + 1000]
+                found = [shingles(t, words) for t in part["text"]]
+                # A document id that stands for several texts finds its own here.
+                same = [xxhash.xxh3_64_intdigest(h.tobytes()) == s % 2 ** 64 for h, s in zip(found, part["set"], strict=True)]
+                yield pd.DataFrame({"component": part["component"], "set": part["set"], "hashes": [h.tobytes() for h in found]})[same]
+
+    # Texts are moved once and not sorted, at every size.
+    return stored(near.hint("shuffle_hash").join(texts, "doc_id").select("component", "set", "text")
+                  .mapInPandas(run, "component long, set long, hashes binary"), "full-sets")
+
+
+def _links(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b): each set linked to the first of its component within its block; ``members`` has block, set and hashes."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a, b = [], []
@@ -150,46 +167,33 @@ def _links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
                 a, b = [], []
         yield pd.DataFrame({"a": a, "b": b}, dtype="int64")
 
-    def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at:at + 1000]
-                found = [shingles(t, words) for t in part["text"]]
-                # A document id that stands for several texts finds its own here.
-                same = [xxhash.xxh3_64_intdigest(h.tobytes()) == s % 2 ** 64 for h, s in zip(found, part["set"], strict=True)]
-                yield pd.DataFrame({"block": part["block"], "set": part["set"], "hashes": [h.tobytes() for h in found]})[same]
-
-    return (members.join(texts, "doc_id").select("block", "set", "text").mapInPandas(full, "block long, set long, hashes binary")
-            .repartition("block").sortWithinPartitions("block").mapInPandas(run, "a long, b long"))
+    return (members.select("block", "set", "hashes").repartition("block").sortWithinPartitions("block")
+            .mapInPandas(run, "a long, b long"))
 
 
-def _split(near: DataFrame, sizes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _split(full: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Links within neighbourhoods of more than BLOCK sets.
 
     Each block also gets the neighbourhood's most typical set, the one whose pairs
     are the most shared, so what is like it is joined across blocks. The others
     then visit every block, in parties of bounded size, and miss no link.
     """
-    blocks = sizes.withColumn("blocks", F.ceil(F.col("n") * 2 / BLOCK))
-    large = near.join(blocks, "component")
-    block = lambda *c: F.xxhash64("component", *c)
+    large = full.join(sizes.withColumn("blocks", F.ceil(F.col("n") * 2 / BLOCK)), "component")
     own = F.pmod(F.xxhash64("set"), F.col("blocks"))
-    typical = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: k)
-    places = F.when(F.col("set") == F.col("typical"), typical).otherwise(F.array(own))
-    first = stored(_links(large.select(F.explode(places).alias("at"), "*").select(block("at").alias("block"), "set", "doc_id"),
-                          texts, words, percent), "links")
+    numbers = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    places = F.when(F.col("set") == F.col("typical"), numbers("blocks")).otherwise(F.array(own))
+    first = stored(_links(large.withColumn("at", F.explode(places)).withColumn("block", F.xxhash64("component", "at")), percent), "links")
     joined = connected(first).toDF("set", "joined")
-    label = large.join(joined, "set", "left").withColumn("label", F.coalesce("joined", "set"))
+    label = large.drop("hashes").join(joined, "set", "left").withColumn("label", F.coalesce("joined", "set"))
     hub = label.where("set = typical").select("component", F.col("label").alias("hub"))
-    apart = label.join(hub, "component").where("label != hub")
+    apart = stored(label.join(hub, "component").where("label != hub").select("component", "set"), "apart")
     parties = apart.groupBy("component").agg(F.ceil(F.count("*") * 2 / BLOCK).alias("parties"))
-    party = F.pmod(F.xxhash64("set", F.lit(1)), F.col("parties"))
-    numbers = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    visitors = (apart.join(parties, "component").withColumn("party", party).select("*", numbers("blocks").alias("at"))
-                .select(block("at", "party").alias("block"), "set", "doc_id"))
-    hosts = (large.join(parties, "component").withColumn("at", own).select("*", numbers("parties").alias("party"))
-             .select(block("at", "party").alias("block"), "set", "doc_id"))
-    return first.union(_links(visitors.union(hosts), texts, words, percent))
+    meeting = large.join(parties, "component")
+    visitors = (meeting.join(apart, ["component", "set"], "left_semi").withColumn("at", F.explode(numbers("blocks")))
+                .withColumn("party", F.pmod(F.xxhash64("set", F.lit(1)), F.col("parties"))))
+    hosts = meeting.withColumn("at", own).withColumn("party", F.explode(numbers("parties")))
+    both = visitors.select("component", "at", "party", "set", "hashes").union(hosts.select("component", "at", "party", "set", "hashes"))
+    return first.union(_links(both.withColumn("block", F.xxhash64("component", "at", "party")), percent))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -231,12 +235,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     near = stored(near.withColumnRenamed("node", "set").join(ranked.select("set", "doc_id", "shared"), "set"), "neighbourhoods")
     sizes = near.groupBy("component").agg(F.count("*").alias("n"), F.max_by("set", F.struct("shared", "set")).alias("typical"))
     large = stored(sizes.where(F.col("n") > BLOCK), "large")
-    small = near.join(large, "component", "left_anti").select(F.col("component").alias("block"), "set", "doc_id")
-    links = _links(small, texts, words, percent)
+    full = _full_sets(near, texts, words)
+    links = _links(full.join(large, "component", "left_anti").withColumnRenamed("component", "block"), percent)
     if large.isEmpty():  # a block is then a whole neighbourhood, and its links are final
         linked = stored(links.select(F.col("a").alias("node"), F.col("b").alias("component")), "links")
     else:
-        linked = connected(links.union(_split(near, large, texts, words, percent)))
+        linked = connected(links.union(_split(full, large, percent)))
     least = (linked.join(sets.withColumnRenamed("set", "node"), "node").groupBy("component").agg(F.min("doc_id").alias("component_id")))
     known = linked.join(least, "component").select(F.col("node").alias("set"), "component_id")
     of_set = sets.join(known, "set", "left").select("set", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -247,7 +251,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the documents of a group other than its first; all columns stay."""
     gone = near_duplicates(docs, words, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(gone.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
