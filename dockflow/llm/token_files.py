@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.llm import tokens
-from dockflow.llm.common import id_and_text, read_table
+from dockflow.llm.common import id_and_text, read_table, shuffles_cleaned
 from dockflow.session import scratch_dir
 
 #: Values per word and bits per value, by selector; selector 0 is the escape.
@@ -156,7 +156,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
             yield row()
 
     ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInPandas(run, SCHEMA).write.parquet(folder)
+    with shuffles_cleaned(docs.sparkSession):
+        ordered.mapInPandas(run, SCHEMA).write.parquet(folder)
     return docs.sparkSession.read.schema(SCHEMA).parquet(folder)
 
 
@@ -177,7 +178,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
     totals = files.groupBy("shard").agg(F.sum("n_ids").alias("n"))
     bases = totals.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("base"))
     found = files.mapInPandas(run, "doc_id long, start long, n_tokens long, shard int, ids binary")
-    return found.join(bases, "shard").select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids")
+    # Two numbers per file are broadcast, so that no ids are moved.
+    return found.join(F.broadcast(bases), "shard").select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids")
 
 
 def token_files_query(spark: SparkSession, tables_dir: str) -> DataFrame:
