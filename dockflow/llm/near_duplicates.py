@@ -151,7 +151,11 @@ def _full_sets(near: DataFrame, texts: DataFrame, words: int) -> DataFrame:
 
 
 def _links(members: DataFrame, percent: int) -> DataFrame:
-    """(a, b): each set linked to the first of its component within its block; ``members`` has block, set and hashes."""
+    """(a, b): each set linked to the first of its component within its block.
+
+    ``members`` has block, set and hashes, and may have ``typical``, the set that comes first in its block.
+    """
+    later = F.col("set") != F.col("typical") if "typical" in members.columns else F.lit(True)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a, b = [], []
@@ -167,7 +171,7 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
                 a, b = [], []
         yield pd.DataFrame({"a": a, "b": b}, dtype="int64")
 
-    return (members.select("block", "set", "hashes").repartition("block").sortWithinPartitions("block")
+    return (members.select("block", later.alias("later"), "set", "hashes").repartition("block").sortWithinPartitions("block", "later")
             .mapInPandas(run, "a long, b long"))
 
 
@@ -183,10 +187,8 @@ def _split(full: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     numbers = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
     places = F.when(F.col("set") == F.col("typical"), numbers("blocks")).otherwise(F.array(own))
     first = stored(_links(large.withColumn("at", F.explode(places)).withColumn("block", F.xxhash64("component", "at")), percent), "links")
-    joined = connected(first).toDF("set", "joined")
-    label = large.drop("hashes").join(joined, "set", "left").withColumn("label", F.coalesce("joined", "set"))
-    hub = label.where("set = typical").select("component", F.col("label").alias("hub"))
-    apart = stored(label.join(hub, "component").where("label != hub").select("component", "set"), "apart")
+    apart = stored(large.select("component", "set", "typical").join(first, F.col("set") == F.col("a"))
+                   .where("b != typical").select("component", "set"), "apart")
     parties = apart.groupBy("component").agg(F.ceil(F.count("*") * 2 / BLOCK).alias("parties"))
     meeting = large.join(parties, "component")
     visitors = (meeting.join(apart, ["component", "set"], "left_semi").withColumn("at", F.explode(numbers("blocks")))
@@ -219,7 +221,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     signed = stored(texts.mapInPandas(run, "doc_id long, n_shingles long, set long, signature array<long>"), "signatures")
     some = signed.where("n_shingles > 0")
     sets = some.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    posted = (some.join(sets, ["set", "doc_id"]).dropDuplicates(["set"])
+    # Equal sets have equal signatures.
+    posted = (some.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
               .select("set", "doc_id", F.explode("signature").alias("pair")))
     shared = posted.groupBy("pair").agg(F.count("*").alias("n")).where("n > 1")
     most = COORDINATES - least_matches(percent) + 1

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from llm.corpus_samples import COLUMNS, docs, documents, near, session, words
 
-from dockflow.llm import benchmark_leaks, near_duplicates, repeated_passages
+from dockflow.llm import benchmark_leaks, components as graph, near_duplicates, repeated_passages
 
 
 def components(rows, width, percent):
@@ -37,6 +37,17 @@ def test_near_duplicates(docs, monkeypatch, block):
     assert len({c for _, c in expected.values()}) < len(expected) - 5
 
 
+@pytest.mark.parametrize("together", [1_000_000, 4])
+def test_connected(docs, monkeypatch, together):
+    monkeypatch.setattr(graph, "TOGETHER", together)  # 4: no task can hold a component
+    chain, star = [(k, k + 1) for k in range(100, 160)], [(9, k) for k in range(10, 40)]
+    links = [*chain, *star, *star, (7, 7), (3, 2), (2, 3), (-5, 3)]
+    found = graph.connected(docs.sparkSession.createDataFrame(links, "a long, b long").repartition(7)).collect()
+    expected = {k: 100 for k in range(100, 161)} | {k: 9 for k in range(9, 40)} | {-5: -5, 2: -5, 3: -5}
+    assert sorted(map(tuple, found)) == sorted(expected.items())
+    assert graph.connected(docs.sparkSession.createDataFrame([], "a long, b long")).isEmpty()
+
+
 def left_over(rows, length):
     seen = Counter()
     raw = [(k, (t or "").encode()) for k, t, *_ in rows]
