@@ -50,7 +50,7 @@ def _forests(links: DataFrame) -> DataFrame:
             a, b = forest(*np.concatenate(held).T)
             yield pd.DataFrame({"a": a, "b": b})
 
-    return stored(links.select("a", "b").mapInPandas(run, "a long, b long"), "links")
+    return stored(links.mapInPandas(run, "a long, b long"), "links")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def connected(links: DataFrame) -> DataFrame:
     then its smaller neighbours to the least node it knows. The number of links never
     grows, and no node's neighbours are gathered in one place.
     """
-    now = _forests(links.where("a != b"))
+    now = stored(links.where("a != b").select("a", "b").distinct(), "links")
     while True:
         files = len(now.inputFiles())
         while files > 1:
