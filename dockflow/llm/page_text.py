@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm.common import read_table, send_package
+from dockflow.llm.common import read_table, send_package, stored
 from dockflow.llm.near_duplicates import grouped
 
 #: Words of a run that counts as long, a power of two.
@@ -164,9 +164,10 @@ def page_texts(pages: DataFrame) -> DataFrame:
     send_package(pages.sparkSession)
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    streams = rows.groupBy("host").agg(F.ceil(F.count("*") / STREAM_PAGES).alias("streams"))
-    dealt = (rows.join(streams, "host")
-             .select(F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url"), "streams")).alias("stream"), "page_id", "url", "html"))
+    # Only large sites are listed, in a table whose size the planner knows, so that pages need not be moved to meet it.
+    large = stored(rows.groupBy("host").agg(F.ceil(F.count("*") / STREAM_PAGES).alias("streams")).where("streams > 1"), "large-sites")
+    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("streams", F.lit(1)))
+    dealt = rows.join(large, "host", "left").select(F.xxhash64("host", part).alias("stream"), "page_id", "url", "html")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in grouped(batches, "stream"):
