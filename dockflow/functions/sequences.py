@@ -49,6 +49,31 @@ def with_neighbor(df: DataFrame, key: str, order: str, columns: list[str], direc
                       for c in fields]))
 
 
+def with_first_after(df: DataFrame, key: str, order: str, columns: list[str], delay: str,
+                     among: str | None = None) -> DataFrame:
+    """Add the ``order`` and ``columns`` (as ``next_<name>``) of the key's first row at least ``delay`` later.
+
+    ``delay`` is an interval such as ``60 MINUTES``. Only rows whose boolean
+    column ``among`` is true are looked for, if it is given. The new columns are
+    null where no such row follows.
+    """
+    # Each row occurs twice: as itself, and at the time from which it looks for another.
+    at = F.explode(F.array(F.struct(F.col(order).alias("time"), F.lit(True).alias("itself")),
+                           F.struct((F.col(order) + F.expr(f"INTERVAL {delay}")).alias("time"), F.lit(False).alias("itself"))))
+    wanted = F.col("_at.itself") & (F.col(among) if among else F.lit(True))
+    events = (df.select("*", at.alias("_at"))
+              .select("*", F.to_date("_at.time").alias("_day"), F.when(wanted, F.struct(order, *columns)).alias("_row")))
+    backwards = Window.partitionBy(key, "_day").orderBy(F.desc("_at.time"), F.desc("_at.itself"))
+    inner = events.select("*", F.last("_row", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0)).alias("_in"),
+                          F.lead(F.lit(1)).over(backwards).isNull().alias("_earliest"))
+    later = Window.partitionBy(key).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (inner.where("_earliest")
+            .select(key, "_day", F.last("_in", ignorenulls=True).over(later).alias("_other_day")))
+    found = F.coalesce("_in", "_other_day")
+    return (inner.where(~F.col("_at.itself")).join(days, [key, "_day"], "left")
+            .select(*df.columns, *[found[c].alias(f"next_{c}") for c in [order, *columns]]))
+
+
 def running_count(df: DataFrame, key: str, order: str, flag: str, name: str) -> DataFrame:
     """Add ``name``: the number of rows with a true ``flag`` up to and including each row, per key.
 

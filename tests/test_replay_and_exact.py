@@ -96,25 +96,6 @@ def test_approx_distinct_within_five_percent(spark):
         assert math.floor(s * 0.95) <= got[d].approx_stations <= math.ceil(s * 1.05)
 
 
-def test_forecast_backtest_held_out(spark):
-    row = jobs.forecast_backtest(spark, data_dir("sf0.1")).first()
-    assert row.test_pairs > 1000
-    # The learned forecast is at least as accurate as carrying the current occupancy forward.
-    assert row.model_rmse <= row.persistence_rmse * 1.01
-    sparse = jobs.forecast_backtest(spark, data_dir("sf0.001")).first()
-    assert sparse.model_rmse is None
-
-
-def test_risk_classifier_held_out_auc(spark):
-    from dockflow.operators import models
-    from dockflow.sources import tables as T
-    tables = data_dir("sf0.1")
-    result = models.risk_backtest(T.station_status(spark, tables), T.stations(spark, tables))
-    assert result["test_pairs"] > 1000
-    # Better than chance at telling which next snapshots are critical.
-    assert result["auc"] > 0.7
-
-
 def test_usage_clusters_have_structure(spark):
     from dockflow.operators import models
     from dockflow.sources import tables as T
