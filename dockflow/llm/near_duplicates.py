@@ -252,9 +252,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents of a group other than its first; all columns stay."""
-    gone = near_duplicates(docs, words, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group, that of the least doc_id; all columns stay.
+
+    Rows are told apart by a key of their own, so doc_ids may be repeated or null.
+    Texts without words stay.
+    """
+    # The key is written once, since another reading could number the rows differently.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")), "rows")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), words, percent)
+    order = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), F.col("document.doc_id").alias("doc_id"), "row")
+    first = (groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", order.alias("order")), "row")
+             .groupBy("component_id").agg(F.min("order").alias("first")).select("first.row"))
+    return rows.join(first.hint("shuffle_hash"), "row", "left_semi").select("document.*")
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,6 +37,16 @@ def test_near_duplicates(docs, monkeypatch, block):
     assert len({c for _, c in expected.values()}) < len(expected) - 5
 
 
+def test_one_row_of_each_group_stays():
+    copied, own = words(20, 60), words(21, 60)
+    rows = [(5, copied, "a"), (5, copied, "a"), (5, own, "b"), (3, near(copied, 1, 1), "c"), (None, copied, "d"),
+            *[(None, words(22, 60), "e")] * 2, (8, None, "f"), (9, "", "g")]
+    texts = session().createDataFrame(rows, "doc_id long, text string, row string").repartition(3)
+    found = near_duplicates.without_near_duplicates(texts)
+    assert found.columns == texts.columns
+    assert sorted(r.row for r in found.collect()) == ["b", "c", "e", "f", "g"]
+
+
 @pytest.mark.parametrize("together", [1_000_000, 4])
 def test_connected(docs, monkeypatch, together):
     monkeypatch.setattr(graph, "TOGETHER", together)  # 4: no task can hold a component
