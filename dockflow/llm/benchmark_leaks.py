@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.common import read_table, stored
 
-#: The positions that count; each pattern spans SPAN words and ignores four of them.
-MASKS = ((0, 1, 2, 4, 7, 9), (0, 1, 3, 6, 8, 9), (0, 2, 5, 6, 7, 9))
-SPAN = 10
 #: Words that are compared around a hit, and how many of them have to agree, in hundredths.
 STRETCH = 13
 AGREEING = 80
+#: The positions that count. Wherever two words of a stretch are replaced, one of these fits beside them.
+MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
+#: The same for items of 10 words up to a stretch.
+SHORTER_MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 4, 6, 7))
 #: Benchmark words whose hashes are broadcast together, about 100 bytes each.
 BLOCK_WORDS = 400_000
 
@@ -34,18 +35,35 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(texts: DataFrame, words: str, at: str) -> DataFrame:
-    """``texts`` with a row per position and mask: the position as ``at``, and the hash under the mask as ``key``."""
-    placed = texts.where(F.size(words) >= SPAN).select("*", F.explode(F.sequence(F.lit(0), F.size(words) - SPAN)).alias(at))
-    keys = [F.xxhash64(F.lit(number), *[F.get(words, F.col(at) + k) for k in mask]) for number, mask in enumerate(MASKS)]
-    return placed.select("*", F.explode(F.array(*keys)).alias("key"))
+def masks(n: int) -> tuple[tuple[int, ...], ...]:
+    """Masks of which one fits an item of ``n`` words, whichever words are replaced, as far as AGREEING allows it."""
+    if n >= STRETCH:
+        return MASKS
+    if n >= 10:
+        return SHORTER_MASKS
+    if n < 5:  # no word may differ
+        return (tuple(range(n)),)
+    left = [[k for k in range(n) if k % 3 != out] for out in range(3)]
+    return tuple({tuple(k - kept[0] for k in kept) for kept in left})
+
+
+def _seeds(texts: DataFrame, words: str, at: str, shapes: dict[tuple[int, ...], Column]) -> DataFrame:
+    """``texts`` with a row per position and mask: the position as ``at``, the hash under the mask as ``key``, and its ``span``.
+
+    ``shapes`` has the masks and which rows each is for.
+    """
+    placed = texts.where(F.size(words) > 0).select("*", F.explode(F.sequence(F.lit(0), F.size(words) - 1)).alias(at))
+    seeds = [F.when(wanted & (F.col(at) + mask[-1] < F.size(words)), F.struct(
+        F.xxhash64(F.lit(number), *[F.get(words, F.col(at) + k) for k in mask]).alias("key"), F.lit(mask[-1] + 1).alias("span")))
+        for number, (mask, wanted) in enumerate(shapes.items())]
+    return placed.select("*", F.explode(F.array(*seeds)).alias("seed")).select("*", "seed.key", "seed.span").drop("seed")
 
 
 def _best_stretch() -> Column:
     """The most words that agree in a stretch around a hit, with ``item_words`` laid over ``words`` so that ``item_at`` meets ``at``."""
     size = F.size("item_words")
     length = F.least(F.lit(STRETCH), size)
-    first = F.greatest(F.lit(0), F.col("item_at") + SPAN - length)
+    first = F.greatest(F.lit(0), F.col("item_at") + F.col("span") - length)
     last = F.least(size, F.col("item_at") + length) - 1
     shift = F.col("at") - F.col("item_at")
     equal = F.transform(F.sequence(first, last), lambda j: F.when(
@@ -58,19 +76,25 @@ def _best_stretch() -> Column:
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, agreeing, stretch) of each document that holds a passage of a benchmark item.
 
-    ``agreeing`` of ``stretch`` words agree where they do so best. Null and empty
-    texts, and items of fewer than SPAN words, have no leaks; repeated rows count once.
+    ``agreeing`` of ``stretch`` words agree where they do so best; an item shorter than
+    a stretch is compared whole. Texts without words have no leaks; repeated rows count once.
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item_words")).distinct()
-    items = stored(items.withColumn("n", F.size("item_words")).where(F.col("n") >= SPAN), "benchmark")
-    total = items.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    items = stored(items.withColumn("n", F.size("item_words")).where("n > 0"), "benchmark")
+    total, lengths = items.agg(F.coalesce(F.sum("n"), F.lit(0)), F.collect_set(F.least("n", F.lit(STRETCH)))).first()
+    # Documents are only searched under masks that some item needs.
+    fitting: dict[tuple[int, ...], list[int]] = {mask: [] for mask in MASKS}
+    for n in sorted(lengths):
+        for mask in masks(n):
+            fitting.setdefault(mask, []).append(n)
     blocks = max(math.ceil(total / BLOCK_WORDS), 1)
     texts = docs.select(F.col("doc_id"), word_hashes(F.col("text")).alias("words"))
-    placed = _seeds(texts, "words", "at")
+    placed = _seeds(texts, "words", "at", dict.fromkeys(fitting, F.lit(True))).drop("span")
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
-        seeds = _seeds(part, "item_words", "item_at").select("key", "item_id", "item_at")
+        seeds = _seeds(part, "item_words", "item_at", {mask: F.least("n", F.lit(STRETCH)).isin(own) for mask, own in fitting.items()})
+        seeds = seeds.select("key", "item_id", "item_at", "span").where("key IS NOT NULL")
         hits = (placed.join(F.broadcast(seeds), "key").join(F.broadcast(part.select("item_id", "item_words")), "item_id")
                 .select("doc_id", "item_id", _best_stretch().alias("best")))
         found = hits if found is None else found.union(hits)

@@ -1,6 +1,7 @@
 """Near duplicates, repeated passages and benchmark leaks against brute-force versions."""
 
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from llm.corpus_samples import COLUMNS, docs, documents, near, session, words
@@ -94,6 +95,23 @@ def test_benchmark_leaks():
     assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(texts, benchmark).collect()) == [3, 4, 5, 6]
 
 
+def test_benchmark_leaks_wherever_words_are_replaced():
+    rows, items, expected = [], [], set()
+    for n in [*range(1, 15), 20]:
+        item = [f"item{n}word{k}" for k in range(n)]
+        items.append((n, " ".join(item)))
+        stretch = min(n, 13)
+        most = stretch - -(-stretch * 80 // 100)
+        for gone in [*combinations(range(stretch), most), *([range(0, stretch, 2)] if n > 2 else [])]:
+            text = " ".join("other" if k in gone or k >= stretch else w for k, w in enumerate(item))
+            if len(gone) == most:
+                expected |= {(len(rows), n), (len(rows) + 1, n)}
+            rows += [(len(rows), f"before it {text} after it"), (len(rows) + 1, text.removeprefix("other ").removesuffix(" other"))]
+    texts = session().createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = benchmark_leaks.leaks(texts, session().createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+
+
 def test_empty_tables():
     empty = session().createDataFrame([], COLUMNS)
     benchmark = session().createDataFrame([], "item_id long, text string")
