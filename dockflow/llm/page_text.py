@@ -1,10 +1,10 @@
 """The main text of web pages, by their structure and by what a site repeats.
 
-Pages are cut into blocks of text. A site's pages are laid end to end as one
-stream of words, whose suffix array shows the long runs that stand on several
-pages. Blocks that such runs cover are boilerplate, and blocks of unique runs stay.
-Markup that says more is believed: what it marks as a menu, footer, advert and the
-like never stays, and an article stays whole, even if other pages quote it.
+Pages are cut into blocks of text. Markup that says more is believed: what it marks
+as a menu, footer, advert and the like never stays, and an article stays whole, even
+if other pages quote it. All other blocks are open: they stay unless the site repeats
+them. For that, the runs of words in open blocks are counted over all pages of a site,
+however many it has.
 """
 
 from __future__ import annotations
@@ -12,23 +12,26 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm.common import read_table, send_package, stored
-from dockflow.llm.near_duplicates import grouped
+from dockflow.llm.near_duplicates import shingle_hashes
 
-#: Words of a run that counts as long, a power of two.
+#: Words of a run that counts as long. In shorter blocks the borders around them count as words.
 RUN = 8
-#: The part of a block's words that such runs have to cover.
+#: The part of a longer block's words that such runs have to cover.
 COVERED = 0.5
-#: Pages of a site whose words are laid end to end; larger sites are dealt into several streams.
-STREAM_PAGES = 1500
+#: Stand for the border of a block and for what lies beyond a row of open blocks.
+BORDER, BEYOND = "\x02", "\x01"
 
-ARTICLE, FRAME, OTHER = 0, 1, 2
+ARTICLE, FRAME, MAIN, OTHER = 0, 1, 2, 3
+OPEN = (MAIN, OTHER)
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -48,11 +51,10 @@ FRAME_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disclaimer footer menu nav navbar navigation newsletter notice popup promo related share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split())
-ARTICLES = frozenset(("article", "main"))
 
 
 def blocks(page: str) -> list[tuple[int, str]]:
-    """(ARTICLE, FRAME or OTHER, text) of each block in page order; white space is single, references are decoded."""
+    """(ARTICLE, FRAME, MAIN or OTHER, text) of each block in page order; white space is single, references are decoded."""
     found: list[tuple[int, str]] = []
     open_: list[tuple[str, int]] = []  # elements and what their text counts as
     state, parts, at = OTHER, [], 0
@@ -94,10 +96,12 @@ def blocks(page: str) -> list[tuple[int, str]]:
             rest = m["rest"]
             if now != FRAME:
                 names = {w for x in NAMED.findall(rest) for w in re.split(r"[^a-z]+", "".join(x).lower())} if "=" in rest else set()
-                if tag in FRAMES or tag == "header" and now != ARTICLE or names & FRAME_NAMES or HIDDEN.search(rest):
+                if tag in FRAMES or tag == "header" and now == OTHER or names & FRAME_NAMES or HIDDEN.search(rest):
                     now = FRAME
-                elif tag in ARTICLES or "main" in names:
+                elif tag == "article":
                     now = ARTICLE
+                elif now == OTHER and (tag == "main" or "main" in names):
+                    now = MAIN
             if not rest.endswith("/"):
                 open_.append((tag, now))
         # Text counts as what its block is, unless an element within the line is set apart.
@@ -110,72 +114,83 @@ def blocks(page: str) -> list[tuple[int, str]]:
     return found
 
 
-def repeated_words(words: np.ndarray, page: np.ndarray) -> np.ndarray:
-    """Which words lie in a run of RUN words that stands on other pages too.
+def open_runs(found: list[tuple[int, str]], site: str) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """Hashes of all runs of a page's open blocks, and (block, start, end) of each such block's words among them."""
+    words, places = [], []
+    for is_open, row in groupby(enumerate(found), lambda b: b[1][0] in OPEN):
+        if is_open:
+            words += [BEYOND] * RUN + [BORDER]
+            for k, (_, text) in row:
+                own = text.split()
+                places.append((k, len(words), len(words) + len(own)))
+                words += [*own, BORDER]
+            words += [BEYOND] * RUN
+    return shingle_hashes(" ".join(words), RUN) ^ np.uint64(xxhash.xxh3_64_intdigest(site.encode())), places
 
-    ``words`` is the stream as numbers, with a number of its own after each block.
-    """
-    n, rank, width = len(words), words, 1
-    while width < RUN:  # ranks of all suffixes by twice as many words each time
-        after = np.append(rank[width:], np.full(min(width, n), -1))[:n]
-        _, rank = np.unique(rank * (rank.max() + 2) + after + 1, return_inverse=True)
-        width *= 2
-    order = np.argsort(rank, kind="stable")  # the suffix array, as far as runs go
-    first = np.flatnonzero(np.append(True, rank[order][1:] != rank[order][:-1]))
-    several = np.maximum.reduceat(page[order], first) != np.minimum.reduceat(page[order], first)
-    starts = np.flatnonzero(several[rank])
-    edge = np.bincount(starts, minlength=n + RUN) - np.bincount(starts + RUN, minlength=n + RUN)
-    return np.cumsum(edge)[:n] > 0
-
-
-def main_texts(pages: list[list[tuple[int, str]]]) -> list[str]:
-    """The text of each page of a stream: the blocks that stay, joined by line breaks."""
-    numbers: dict[str, int] = {}
-    words, page, sizes = [], [], []
-    for k, found in enumerate(pages):
-        for _, text in found:
-            own = [numbers.setdefault(w, len(numbers)) for w in text.split()]
-            words += own
-            words.append(-len(sizes) - 1)  # no run goes on into the next block
-            page += [k] * (len(own) + 1)
-            sizes.append(len(own) + 1)
-    if not sizes:
-        return [""] * len(pages)
-    stream = np.array(words)
-    repeated = repeated_words(stream - stream.min(), np.array(page)) & (stream >= 0)
-    starts, lengths = np.cumsum(sizes) - sizes, np.array(sizes) - 1
-    shares = (np.add.reduceat(repeated, starts, dtype=np.int64) / lengths).tolist()
-    texts, at = [], 0
-    for found in pages:
-        kept = []
-        for kind, text in found:
-            if kind == ARTICLE or kind == OTHER and shares[at] < COVERED:
-                kept.append(text)
-            at += 1
-        texts.append("\n".join(kept))
-    return texts
+
+def holding(start: int, end: int) -> slice:
+    """The runs that tell whether a block is repeated: those within it, or those that hold a shorter one with its borders."""
+    if end - start >= RUN:
+        return slice(start, end - RUN + 1)
+    first, last = sorted((end + 1 - RUN, start - 1))
+    return slice(first, last + 1)
+
+
+def is_repeated(runs: np.ndarray, words: int) -> bool:
+    """Whether a block of so many words is repeated, from which of its ``holding`` runs are."""
+    if words < RUN:
+        return bool(runs.any())
+    return (np.convolve(runs, np.ones(RUN, int)) > 0).mean() >= COVERED
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """page_id, url and text of every row of ``pages`` (page_id, url, html).
 
     Null and empty pages give an empty text. Pages without a host form one site.
+    Pages of equal text count as one, so a page with two addresses keeps its text.
     """
     send_package(pages.sparkSession)
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    # Only large sites are listed, in a table whose size the planner knows, so that pages need not be moved to meet it.
-    large = stored(rows.groupBy("host").agg(F.ceil(F.count("*") / STREAM_PAGES).alias("streams")).where("streams > 1"), "large-sites")
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("streams", F.lit(1)))
-    dealt = rows.join(large, "host", "left").select(F.xxhash64("host", part).alias("stream"), "page_id", "url", "html")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in grouped(batches, "stream"):
-            yield pd.DataFrame({"page_id": group["page_id"], "url": group["url"],
-                                "text": main_texts([blocks(h) for h in group["html"]])})
-
-    return (dealt.repartition("stream").sortWithinPartitions("stream")
-            .mapInPandas(run, "page_id long, url string, text string"))
+    rows = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                out = []
+                for row, page_id, url, page, site in batch.iloc[at:at + 1000].itertuples(index=False):
+                    found = blocks(page)
+                    text = "\n".join(t for kind, t in found if kind != FRAME)
+                    if any(kind in OPEN for kind, _ in found):
+                        hashes, places = open_runs(found, site)
+                        runs = np.unique(np.concatenate([hashes[holding(a, b)] for _, a, b in places])).view(np.int64)
+                        kinds, texts = [kind for kind, _ in found], ["" if kind == FRAME else t for kind, t in found]
+                        out.append((row, page_id, url, site, None, xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1, runs, kinds, texts))
+                    else:
+                        out.append((row, page_id, url, site, text, None, None, None, None))
+                names = ["row", "page_id", "url", "host", "text", "digest", "runs", "kinds", "texts"]
+                yield pd.DataFrame(out, columns=names).astype({"page_id": "Int64", "digest": "Int64"})
+
+    parsed = stored(rows.mapInPandas(parse, "row long, page_id long, url string, host string, text string, digest long, "
+                                            "runs array<long>, kinds array<int>, texts array<string>"), "parsed-pages")
+    undecided = parsed.where("runs IS NOT NULL")
+    runs = undecided.select("row", "digest", F.explode("runs").alias("run"))
+    repeated = runs.groupBy("run").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a != b").select("run")
+    of_page = runs.select("row", "run").join(repeated, "run").groupBy("row").agg(F.collect_list("run").alias("repeated"))
+
+    def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = []
+            for site, kinds, own, several in zip(batch["host"], batch["kinds"], batch["texts"], batch["repeated"], strict=True):
+                found = list(zip(kinds, own, strict=True))
+                hashes, places = open_runs(found, site)
+                again = np.isin(hashes.view(np.int64), np.array([] if several is None else several, np.int64))
+                gone = {k for k, a, b in places if is_repeated(again[holding(a, b)], b - a)}
+                texts.append("\n".join(t for k, (kind, t) in enumerate(found) if kind != FRAME and k not in gone))
+            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
+
+    decided = (undecided.join(of_page, "row", "left").select("page_id", "url", "host", "kinds", "texts", "repeated")
+               .mapInPandas(decide, "page_id long, url string, text string"))
+    return parsed.where("runs IS NULL").select("page_id", "url", "text").union(decided)
 
 
 def page_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:

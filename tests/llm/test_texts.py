@@ -131,12 +131,25 @@ def test_page_texts():
     assert found[9] == found[10] == "" and found[11] == "plain <text"
 
 
+def test_what_a_site_repeats_goes_from_every_page():
+    menu = "<div>Home</div><div>About us</div><div>Contact</div>"
+    rows = []
+    for k in range(1600):  # each notice stands on two pages of a large site
+        notice = f"<p>{words(5000 + k // 2, 12)}</p>" if k < 20 else ""
+        rows.append((k, f"http://large.example/{k}", f"{menu}<main>{notice}<p>Chapter {k}</p><p>{words(k, 9)}</p></main><div>All rights reserved</div>"))
+    copied = f"<main><p>{words(9000, 30)}</p></main>"
+    rows += [(k, f"http://small.example/{k}", copied) for k in (2000, 2001)]
+    pages = session().createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    found = {r.page_id: r.text for r in page_text.page_texts(pages).collect()}
+    assert found == {k: f"Chapter {k}\n{words(k, 9)}" for k in range(1600)} | dict.fromkeys((2000, 2001), words(9000, 30))
+
+
 def test_empty_tables(tmp_path):
     empty = session().createDataFrame([], COLUMNS)
     assert packing.packed_sequences(empty).count() == 0 == personal_data.personal_data(empty).count()
     files = token_files.write_token_files(empty, str(tmp_path / "ids"))
     assert token_files.read_token_files(files).count() == 0
-    assert page_text.main_texts([]) == []
+    assert page_text.page_texts(session().createDataFrame([], "page_id long, url string, html string")).count() == 0
     labels = session().createDataFrame([], "doc_id long, quality int")
     assert quality.quality_scores(empty, quality.fit_on_labels(empty, labels)).count() == 0
     assert language.languages(empty, language.fit_language_network(empty)).count() == 0
