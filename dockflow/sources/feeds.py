@@ -94,11 +94,11 @@ def _is_whole(parsed: Column) -> Column:
 
 def is_json(body: str = "body") -> Column:
     """Whether a text is exactly one JSON value, of any size."""
-    # Values that are no objects don't fit the record type; they are small enough for one VARIANT.
-    other = F.try_parse_json(_wrapped(body))
+    # Values that don't fit the record type are read as text, which has no limit as a VARIANT has.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2 ** 31 - 1)}
+    other = F.from_json(_wrapped(body), "array<string>", strict)
     return (_is_whole(F.from_json(_wrapped(body), _RECORDS))
-            | F.coalesce((F.size(F.try_variant_get(other, "$", "array<variant>")) == 2)
-                         & (F.try_variant_get(other, "$[1].end", "string") == _END), F.lit(False)))
+            | F.coalesce((F.size(other) == 2) & (F.get(other, F.lit(1)) == f'{{"end":"{_END}"}}'), F.lit(False)))
 
 
 def parsed_documents(files: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 import feed_brute_force as R
 import pytest
 from feed_samples import EXPECTED_REASONS, FILE_COLUMNS, sample_files
+from pyspark.sql import functions as F
 
 from dockflow.operators import ingest as I
 from dockflow.plans import jobs
@@ -220,3 +221,13 @@ def test_staging_has_no_rows_when_no_poll_is_accepted(spark, tmp_path):
     files.write.parquet(str(tmp_path / "feed_files.parquet"))
     assert jobs.staging_stations(spark, str(tmp_path)).count() == 0
     assert jobs.staging_statuses(spark, str(tmp_path)).count() == 0
+
+
+def test_values_of_any_size_and_type_are_json(spark):
+    # Made up: bodies that are no feed documents, some of them broken.
+    valid = ["[]", "[1, {\"a\": [null]}]", "null", "3.5", "\"text\"", "true", "{\"data\": [1]}", "{\"data\": {\"stations\": 5}}"]
+    broken = ["", " ", "[1", "1, 2", "[1] [2]", "[1],", "['a']", "[NaN]", "text", "[1,]", "{\"data\": [1}"]
+    bodies = spark.createDataFrame([(b, b in valid) for b in valid + broken], "body string, valid boolean")
+    assert bodies.where(FD.is_json() != F.col("valid")).collect() == []
+    large = spark.range(1).select(F.concat(F.lit('["'), F.repeat(F.lit("a"), F.lit(140_000_000)), F.lit('"]')).alias("body"))
+    assert large.select(FD.is_json()).first()[0]
