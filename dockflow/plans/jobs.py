@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions import expressions as X
-from dockflow.operators import analytics, bot, incremental, ingest, kpis, models, quality, reports
+from dockflow.operators import (analytics, bot, incremental, ingest, kpis, models, quality, rebalancing,
+                                reconciliation, reports)
 from dockflow.operators import warehouse as W
 from dockflow.plans import views
 from dockflow.plans.warehouse import Warehouse
@@ -205,6 +206,38 @@ def count_inconsistencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.count_inconsistencies(*_hist(spark, tables_dir))
 
 
+def verify_loaded_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each load's history rows agree with the feed documents they came from."""
+    return reconciliation.verify_loaded_polls(_feed_records(spark, tables_dir), T.station_status(spark, tables_dir),
+                                              T.ingestion_runs(spark, tables_dir))
+
+
+def repair_repeated_loads(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the history with one load of each snapshot, and the surplus rows beside it; return the former."""
+    root = out_root or scratch_dir(spark, "repaired-history")
+    marked = reconciliation.repeated_loads_marked(T.station_status(spark, tables_dir))
+    marked.withColumn("snapshot_date", F.to_date("snapshot_ts")).write.partitionBy("surplus", "snapshot_date").parquet(root)
+    written = spark.read.schema(f"{T.STATION_STATUS}, surplus boolean, snapshot_date date").parquet(root)
+    return written.where(~F.col("surplus")).select(*T.STATUS_COLUMNS)
+
+
+# Rebalancing
+
+def station_rebalancing_plan(spark: SparkSession, tables_dir: str,
+                             max_distance_m: int = rebalancing.MAX_DISTANCE_M) -> DataFrame:
+    """Truck moves from nearly full stations to nearly empty ones nearby."""
+    def keep(df: DataFrame) -> DataFrame:
+        folder = scratch_dir(spark, "moves")
+        df.write.parquet(folder)
+        return spark.read.schema(df.schema).parquet(folder)
+
+    return rebalancing.station_rebalancing_plan(*_hist(spark, tables_dir), keep=keep, max_distance_m=max_distance_m)
+
+
+def station_stock_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rebalancing.station_stock_targets(*_hist(spark, tables_dir))
+
+
 # Landed feeds and zones
 
 def _feed_records(spark: SparkSession, tables_dir: str) -> ingest.FeedRecords:

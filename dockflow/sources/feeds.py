@@ -82,6 +82,8 @@ def accept_repeated_keys(spark) -> None:
 # JSON value, the second element is not the marker, or there are more or fewer than two.
 _END = "end of body"
 _RECORDS = "array<struct<data: struct<stations: array<variant>>, end: string>>"
+# What JSON itself allows, with strings of any length.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2 ** 31 - 1)}
 
 
 def _wrapped(body: str) -> Column:
@@ -93,23 +95,20 @@ def _is_whole(parsed: Column) -> Column:
 
 
 def is_json(body: str = "body") -> Column:
-    """Whether a text is exactly one JSON value, of any size."""
-    # Values that don't fit the record type are read as text, which has no limit as a VARIANT has.
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2 ** 31 - 1)}
-    other = F.from_json(_wrapped(body), "array<string>", strict)
-    return (_is_whole(F.from_json(_wrapped(body), _RECORDS))
-            | F.coalesce((F.size(other) == 2) & (F.get(other, F.lit(1)) == f'{{"end":"{_END}"}}'), F.lit(False)))
+    """Whether a text is exactly one JSON value, of any size: its parts are read as text, which has no limit as a VARIANT has."""
+    read = F.from_json(_wrapped(body), "array<string>", _STRICT)
+    return F.coalesce((F.size(read) == 2) & (F.get(read, F.lit(1)) == f'{{"end":"{_END}"}}'), F.lit(False))
 
 
 def parsed_documents(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Landed documents with ``parses`` (exactly one JSON value), ``null_envelope`` and ``records``.
 
     ``records`` is ``data.stations`` with one VARIANT per record, so a document may
-    be larger than a VARIANT. It is null when absent, null or no array; only then
-    the envelope itself is looked at.
+    be larger than a VARIANT. It is null when absent, null, no array or invalid; only
+    then the body is read again, to tell which.
     """
     accept_repeated_keys(files.sparkSession)
-    docs = landed_documents(files, partitions).withColumn("read", F.from_json(_wrapped("body"), _RECORDS))
+    docs = landed_documents(files, partitions).withColumn("read", F.from_json(_wrapped("body"), _RECORDS, _STRICT))
     whole = _is_whole(F.col("read"))
     docs = docs.withColumn("records", F.when(whole, F.get("read", F.lit(0))["data"]["stations"]))
     return (docs.withColumn("parses", F.when(F.col("records").isNotNull(), F.lit(True)).otherwise(is_json("body")))

@@ -197,6 +197,9 @@ def test_export_writes_one_file_per_poll(spark, records, tmp_path):
 @pytest.mark.parametrize("body, valid", [
     ('{"data": {"stations": []}}', True), ('{"a": 1} x', False), ('{"a": 1}{"b": 2}', False), ('{"a": 1}}', False),
     ('{"a": 1},{"b": 2}', False), ('[1, 2]', True), ('5', True), ('null', True), ('', False), (' ', False), (None, False),
+    ("{'a': 1}", False), ("{'data': {'stations': []}}", False), ('{"a": NaN}', False),
+    ('{"data": {"stations": [{"station_id": NaN}]}}', False), ('{"data": {"stations": [Infinity]}}', False),
+    ("""{"data": {"stations": [{'station_id': 1}]}}""", False),
     ('{"data": 5}', True), ('{"data": {"stations": {}}}', True), ('{"data": ', False), ('{"a": 1}]', False),
     (' {"data": {"stations": [{"station_id": 1}]}}\n', True), ('{"data": {"stations": [{"station_id": 1}]}} {}', False)])
 def test_a_body_is_exactly_one_json_value(spark, body, valid):
