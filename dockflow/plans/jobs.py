@@ -16,7 +16,7 @@ from dockflow.functions import expressions as X
 from dockflow.operators import (analytics, bot, incremental, ingest, kpis, models, quality, rebalancing,
                                 reconciliation, reports)
 from dockflow.operators import warehouse as W
-from dockflow.plans import views
+from dockflow.plans import state, views
 from dockflow.plans.warehouse import Warehouse
 from dockflow.session import apply_recommended_conf, scratch_dir
 from dockflow.sources import tables as T
@@ -317,10 +317,27 @@ def latest_landing(files: DataFrame) -> dt.datetime:
 def load_polls(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None,
                load_ts: dt.datetime | None = None, source: str = W.DEFAULT_SOURCE):
     """Load every accepted, unloaded landed poll on top of the tables in ``tables_dir``."""
-    records = _feed_records(spark, tables_dir)
-    when = load_ts or latest_landing(T.feed_files(spark, tables_dir))
     wh = Warehouse(spark, warehouse_root or scratch_dir(spark, "warehouse"), base_dir=tables_dir)
-    return wh.load(records, when, source)
+    return _load_into(wh, tables_dir, load_ts, source)
+
+
+def _load_into(wh: Warehouse, tables_dir: str, load_ts: dt.datetime | None, source: str = W.DEFAULT_SOURCE) -> W.LoadPlan:
+    records = _feed_records(wh.spark, tables_dir)
+    return wh.load(records, load_ts or latest_landing(T.feed_files(wh.spark, tables_dir)), source)
+
+
+def refresh_indicators(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None,
+                       load_ts: dt.datetime | None = None) -> DataFrame:
+    """One polling cycle: load what waits, then read every station's occupancy from the warehouse.
+
+    The six indicator views read the warehouse from then on. Under a lasting
+    ``warehouse_root``, a later run loads only what is new, and reads the stored state of
+    each station instead of the history.
+    """
+    wh = Warehouse(spark, warehouse_root or scratch_dir(spark, "warehouse"), base_dir=tables_dir)
+    _load_into(wh, tables_dir, load_ts)
+    views.register_warehouse(spark, wh)
+    return spark.table("v_station_occupancy")
 
 
 def load_unloaded_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,32 +364,25 @@ def midpoint_of_ingestion(status: DataFrame) -> dt.datetime:
 
 def latest_status_merge(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None,
                         state_root: str | None = None) -> DataFrame:
-    """Current-status table kept by merging the slice ingested at or after ``cutoff``
-    into the state stored from the rows ingested before it."""
+    """The current-status table, kept under ``state_root`` and brought up to date from new rows alone.
+
+    A first run stores the state of the rows ingested before ``cutoff``, then merges the others into it.
+    """
     status = T.station_status(spark, tables_dir)
-    when = cutoff or midpoint_of_ingestion(status)
-    root = state_root or scratch_dir(spark, "latest-status")
-    before = status.where(F.col("ingested_at") < X.ntz(when))
-    incremental.kpis.latest_status(before).write.mode("overwrite").parquet(f"{root}/state=0")
-    stored = spark.read.schema(T.STATION_STATUS).parquet(f"{root}/state=0")
-    merged = incremental.merge_latest_status(stored, status.where(F.col("ingested_at") >= X.ntz(when)))
-    merged.write.mode("overwrite").parquet(f"{root}/state=1")
-    return spark.read.schema(T.STATION_STATUS).parquet(f"{root}/state=1").select(
+    table = state.current_status(spark, state_root or scratch_dir(spark, "latest-status"))
+    return table.follow(status, X.ntz(cutoff or midpoint_of_ingestion(status))).select(
         "station_id", *[c for c in T.STATUS_COLUMNS if c != "station_id"])
 
 
 def hourly_trend_incremental(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None,
                              state_root: str | None = None) -> DataFrame:
-    """Hourly trend from stored partial sums updated with the slice ingested at or after ``cutoff``."""
+    """The hourly trend from partial sums, kept under ``state_root`` and brought up to date from new rows alone.
+
+    A first run stores the sums of the rows ingested before ``cutoff``, then adds the others to them.
+    """
     status, stations = _hist(spark, tables_dir)
-    when = cutoff or midpoint_of_ingestion(status)
-    root = state_root or scratch_dir(spark, "trend-state")
-    incremental.trend_sums(status.where(F.col("ingested_at") < X.ntz(when))).write.mode("overwrite").parquet(f"{root}/state=0")
-    stored = spark.read.schema(incremental.TREND_STATE_SCHEMA).parquet(f"{root}/state=0")
-    folded = incremental.fold_trend_sums(stored, status.where(F.col("ingested_at") >= X.ntz(when)))
-    folded.write.mode("overwrite").parquet(f"{root}/state=1")
-    state = spark.read.schema(incremental.TREND_STATE_SCHEMA).parquet(f"{root}/state=1")
-    return incremental.trend_from_state(state, stations)
+    sums = state.trend_sums(spark, state_root or scratch_dir(spark, "trend-state"))
+    return incremental.trend_from_state(sums.follow(status, X.ntz(cutoff or midpoint_of_ingestion(status))), stations)
 
 
 # Chat bot

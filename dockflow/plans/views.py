@@ -11,24 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators import kpis
+from dockflow.plans.warehouse import Warehouse
 from dockflow.sources import tables as T
 
 VIEW_NAMES = ["v_station_occupancy", "v_critical_stations", "v_hourly_trend", "v_critical_duration",
               "v_bike_type_ratio", "v_global_summary"]
 
 
-def register_views(spark: SparkSession, stations: DataFrame, status: DataFrame, runs: DataFrame) -> list[str]:
-    """Register the tables and the six indicator views as temporary views; returns their names."""
+def register_views(spark: SparkSession, stations: DataFrame, status: DataFrame, runs: DataFrame,
+                   current: DataFrame | None = None, sums: DataFrame | None = None) -> list[str]:
+    """Register the tables and the six indicator views as temporary views; returns their names.
+
+    Where the newest row of every station (``current``) or the hourly trend's partial
+    ``sums`` are known, the views that they suffice for don't read the history.
+    """
+    now = status if current is None else current
     stations.createOrReplaceTempView("stations")
     status.createOrReplaceTempView("station_status")
     runs.createOrReplaceTempView("ingestion_runs")
     views = {
-        "v_station_occupancy": kpis.station_occupancy(status, stations),
-        "v_critical_stations": kpis.critical_stations(status, stations),
-        "v_hourly_trend": kpis.hourly_trend(status, stations),
+        "v_station_occupancy": kpis.station_occupancy(now, stations),
+        "v_critical_stations": kpis.critical_stations(now, stations),
+        "v_hourly_trend": kpis.hourly_trend(status, stations) if sums is None else kpis.trend_from_sums(sums, stations),
         "v_critical_duration": kpis.critical_duration(status, stations),
-        "v_bike_type_ratio": kpis.bike_type_ratio(status, stations),
-        "v_global_summary": kpis.global_summary(status, stations),
+        "v_bike_type_ratio": kpis.bike_type_ratio(now, stations),
+        "v_global_summary": kpis.global_summary(now, stations),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)
@@ -40,6 +47,12 @@ def register_tables_dir(spark: SparkSession, tables_dir: str) -> list[str]:
                           T.ingestion_runs(spark, tables_dir))
 
 
+def register_warehouse(spark: SparkSession, warehouse: Warehouse) -> list[str]:
+    """Register the warehouse's tables as they now stand, and the views over them."""
+    return register_views(spark, warehouse.stations(), warehouse.status(), warehouse.runs(),
+                          warehouse.current_status(), warehouse.trend_sums())
+
+
 def view_catalog(spark: SparkSession, names: list[str]) -> DataFrame:
     """One row per registered view: its name, row count and columns, read back through SQL."""
     parts = [spark.sql(f"SELECT '{n}' AS view_name, count(*) AS n_rows FROM {n}")
