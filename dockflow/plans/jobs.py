@@ -258,27 +258,28 @@ def validate_feed_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _feed_records(spark, tables_dir).reasons()
 
 
-def _zones(spark: SparkSession, tables_dir: str, zones_root: str | None) -> tuple[ingest.FeedRecords, str, dict]:
+def _zone(spark: SparkSession, tables_dir: str, zones_root: str | None, name: str) -> DataFrame:
+    """Write all zones from the landed documents and read one of them."""
     records = _feed_records(spark, tables_dir)
     root = zones_root or scratch_dir(spark, "zones")
     zones.write_raw_zone(T.feed_files(spark, tables_dir), root)
-    return records, root, zones.write_zones(records, root)
+    zones.write_zones(records, root)
+    like = {"curated": records.curated, "staging_stations": records.staging_stations,
+            "staging_statuses": records.staging_statuses}[name]()
+    return zones.zone(spark, root, name, like.schema)
 
 
 def ingest_feed_documents(spark: SparkSession, tables_dir: str, zones_root: str | None = None) -> DataFrame:
     """Raw, staging, curated and quarantine zones written; the curated zone returned."""
-    _, root, _ = _zones(spark, tables_dir, zones_root)
-    return zones.curated_zone(spark, root)
+    return _zone(spark, tables_dir, zones_root, "curated")
 
 
 def staging_stations(spark: SparkSession, tables_dir: str, zones_root: str | None = None) -> DataFrame:
-    records, _, paths = _zones(spark, tables_dir, zones_root)
-    return zones.staging_zone(spark, paths["staging_stations"], records.information, ingest.STAGING_STATION_COLUMNS)
+    return _zone(spark, tables_dir, zones_root, "staging_stations")
 
 
 def staging_statuses(spark: SparkSession, tables_dir: str, zones_root: str | None = None) -> DataFrame:
-    records, _, paths = _zones(spark, tables_dir, zones_root)
-    return zones.staging_zone(spark, paths["staging_statuses"], records.status, ingest.STAGING_STATUS_COLUMNS)
+    return _zone(spark, tables_dir, zones_root, "staging_statuses")
 
 
 def poll_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

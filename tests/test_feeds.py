@@ -126,11 +126,40 @@ def test_zones_rerun_changes_nothing(spark, files, records, tmp_path):
     root = str(tmp_path / "zones")
     raw1 = Z.write_raw_zone(files, root).count()
     Z.write_zones(records, root)
-    first = sorted(map(tuple, Z.curated_zone(spark, root).collect()))
+    schema = records.curated().schema
+    first = sorted(map(tuple, Z.zone(spark, root, "curated", schema).collect()))
     raw2 = Z.write_raw_zone(files, root).count()
     Z.write_zones(records, root)
     assert raw1 == raw2 == 33
-    assert sorted(map(tuple, Z.curated_zone(spark, root).collect())) == first
+    assert sorted(map(tuple, Z.zone(spark, root, "curated", schema).collect())) == first
+    # A few files a day and write, not one for each poll.
+    assert len(list((tmp_path / "zones" / "curated").rglob("part-*.parquet"))) == 2
+
+
+def test_polls_are_replaced_one_by_one(spark, files, records, tmp_path, monkeypatch):
+    root, schema = str(tmp_path / "zones"), records.curated().schema
+    Z.write_zones(records, root)
+    before = {r.poll_id for r in Z.zone(spark, root, "curated", schema).collect()}
+    # The documents of one poll land again, now with a broken one: made up for the test.
+    poll = "20240107T080000"
+    body = F.when(F.col("path").contains("information"), F.lit("{")).otherwise(F.col("body"))
+    broken = I.FeedRecords.from_files(files.where(F.col("path").contains(poll)).withColumn("body", body))
+    write = Z.zone_path
+
+    def stop_before_the_list(root, name):
+        if name == "polls":
+            raise RuntimeError("stopped")
+        return write(root, name)
+
+    monkeypatch.setattr(Z, "zone_path", stop_before_the_list)
+    with pytest.raises(RuntimeError):
+        Z.write_zones(broken, root)
+    monkeypatch.undo()
+    assert {r.poll_id for r in Z.zone(spark, root, "curated", schema).collect()} == before
+    Z.write_zones(broken, root)
+    assert {r.poll_id for r in Z.zone(spark, root, "curated", schema).collect()} == before - {poll}
+    reasons = Z.zone(spark, root, "quarantine", records.reasons().schema)
+    assert poll in {r.poll_id for r in reasons.collect()}
 
 
 def test_latest_curated_fails_without_accepted_poll(spark):
