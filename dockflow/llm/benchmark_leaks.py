@@ -2,8 +2,10 @@
 
 A mask is a fixed pattern of word positions that count; the others are ignored.
 Hashes of the words under each mask, at every position, are joined between
-benchmark and documents. Where they meet, the two texts are laid over each other,
-and a leak is confirmed when enough words agree within a stretch around the hit.
+benchmark and documents. Where they meet, the words around both places are laid over
+each other, and a leak is confirmed when enough of them agree within a stretch. Every
+place carries just these words, and places with equal words around them are searched
+once, so neither long texts nor texts that repeat a word cost more than others.
 
 Everything is DataFrame functions. The benchmark's hashes are broadcast in blocks
 of bounded size, so the documents are read once per block and never shuffled.
@@ -25,6 +27,10 @@ AGREEING = 80
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
 #: The same for items of 10 words up to a stretch.
 SHORTER_MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 4, 6, 7))
+#: Words on either side of a place that a stretch around it can reach.
+REACH = STRETCH - 1
+#: Words of a text that are taken apart together.
+PART_WORDS = 4096
 #: Benchmark words whose hashes are broadcast together, about 100 bytes each.
 BLOCK_WORDS = 400_000
 
@@ -47,30 +53,44 @@ def masks(n: int) -> tuple[tuple[int, ...], ...]:
     return tuple({tuple(k - kept[0] for k in kept) for kept in left})
 
 
-def _seeds(texts: DataFrame, words: str, at: str, shapes: dict[tuple[int, ...], Column]) -> DataFrame:
-    """``texts`` with a row per position and mask: the position as ``at``, the hash under the mask as ``key``, and its ``span``.
+def _surroundings(texts: DataFrame, words: str) -> DataFrame:
+    """``texts`` with a row for each place in ``words``, but without ``words``.
+
+    ``near`` has the word there in the middle of REACH words on either side, null
+    beyond the text. A place with the same surroundings as the one before is left out.
+    """
+    beyond = F.array_repeat(F.lit(None).cast("long"), REACH)
+    padded, width = F.concat(beyond, F.col(words), beyond), 2 * REACH + 1
+    parts = texts.where(F.size(words) > 0).withColumn("part", F.explode(F.transform(
+        F.sequence(F.lit(1), F.size(words), F.lit(PART_WORDS)), lambda i: F.slice(padded, i, PART_WORDS + 2 * REACH)))).drop(words)
+    part = F.col("part")
+    places = F.transform(F.sequence(F.lit(1), F.size(part) - 2 * REACH), lambda i: F.when(
+        (i == 1) | (F.slice(part, i, width) != F.slice(part, F.greatest(i - 1, F.lit(1)), width)), F.slice(part, i, width)))
+    return parts.withColumn("near", F.explode(F.array_compact(places))).drop("part")
+
+
+def _keys(places: DataFrame, shapes: dict[tuple[int, ...], Column]) -> DataFrame:
+    """``places`` with a row per mask that fits there: the hash under the mask as ``key``, and its ``span``.
 
     ``shapes`` has the masks and which rows each is for.
     """
-    placed = texts.where(F.size(words) > 0).select("*", F.explode(F.sequence(F.lit(0), F.size(words) - 1)).alias(at))
-    seeds = [F.when(wanted & (F.col(at) + mask[-1] < F.size(words)), F.struct(
-        F.xxhash64(F.lit(number), *[F.get(words, F.col(at) + k) for k in mask]).alias("key"), F.lit(mask[-1] + 1).alias("span")))
+    keys = [F.when(wanted & F.get("near", F.lit(REACH + mask[-1])).isNotNull(), F.struct(
+        F.xxhash64(F.lit(number), *[F.get("near", F.lit(REACH + k)) for k in mask]).alias("key"), F.lit(mask[-1] + 1).alias("span")))
         for number, (mask, wanted) in enumerate(shapes.items())]
-    return placed.select("*", F.explode(F.array(*seeds)).alias("seed")).select("*", "seed.key", "seed.span").drop("seed")
+    return places.withColumn("found", F.explode(F.array_compact(F.array(*keys)))).select("*", "found.key", "found.span").drop("found")
 
 
 def _best_stretch() -> Column:
-    """The most words that agree in a stretch around a hit, with ``item_words`` laid over ``words`` so that ``item_at`` meets ``at``."""
-    size = F.size("item_words")
-    length = F.least(F.lit(STRETCH), size)
-    first = F.greatest(F.lit(0), F.col("item_at") + F.col("span") - length)
-    last = F.least(size, F.col("item_at") + length) - 1
-    shift = F.col("at") - F.col("item_at")
-    equal = F.transform(F.sequence(first, last), lambda j: F.when(
-        (j + shift >= 0) & (F.get("words", F.greatest(j + shift, F.lit(0))) == F.get("item_words", j)), 1).otherwise(0))
-    sums = F.transform(F.sequence(F.lit(1), last - first + 2 - length), lambda k: F.aggregate(
-        F.slice(equal, k, length), F.lit(0), lambda total, x: total + x))
-    return F.struct(F.array_max(sums).alias("agreeing"), length.alias("stretch"))
+    """The most words of ``item_near`` that agree with ``near`` in a stretch around the hit.
+
+    A stretch holds all words under the mask, and lies within the item.
+    """
+    places = F.sequence(REACH + F.col("span") - F.col("stretch"), REACH + F.col("stretch") - 1)
+    within = F.filter(places, lambda k: F.get("item_near", k).isNotNull())
+    equal = F.transform(within, lambda k: F.when(F.get("item_near", k) == F.get("near", k), 1).otherwise(0))
+    sums = F.transform(F.sequence(F.lit(1), F.size(equal) + 1 - F.col("stretch")), lambda k: F.aggregate(
+        F.slice(equal, k, F.col("stretch")), F.lit(0), lambda total, x: total + x))
+    return F.array_max(sums)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -89,18 +109,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             fitting.setdefault(mask, []).append(n)
     blocks = max(math.ceil(total / BLOCK_WORDS), 1)
     texts = docs.select(F.col("doc_id"), word_hashes(F.col("text")).alias("words"))
-    placed = _seeds(texts, "words", "at", dict.fromkeys(fitting, F.lit(True))).drop("span")
+    placed = _keys(_surroundings(texts, "words"), dict.fromkeys(fitting, F.lit(True))).drop("span")
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
-        seeds = _seeds(part, "item_words", "item_at", {mask: F.least("n", F.lit(STRETCH)).isin(own) for mask, own in fitting.items()})
-        seeds = seeds.select("key", "item_id", "item_at", "span").where("key IS NOT NULL")
-        hits = (placed.join(F.broadcast(seeds), "key").join(F.broadcast(part.select("item_id", "item_words")), "item_id")
-                .select("doc_id", "item_id", _best_stretch().alias("best")))
+        part = part.select("item_id", F.least("n", F.lit(STRETCH)).alias("stretch"), "item_words")
+        seeds = _keys(_surroundings(part, "item_words"), {mask: F.col("stretch").isin(own) for mask, own in fitting.items()})
+        seeds = seeds.withColumnRenamed("near", "item_near").distinct()
+        hits = placed.join(F.broadcast(seeds), "key").select("doc_id", "item_id", "stretch", _best_stretch().alias("agreeing"))
         found = hits if found is None else found.union(hits)
-    return (found.where(F.col("best.agreeing") * 100 >= F.col("best.stretch") * AGREEING)
-            .groupBy("doc_id", "item_id").agg(F.max("best.agreeing").cast("long").alias("agreeing"),
-                                              F.max("best.stretch").cast("long").alias("stretch")))
+    return (found.where(F.col("agreeing") * 100 >= F.col("stretch") * AGREEING)
+            .groupBy("doc_id", "item_id").agg(F.max("agreeing").cast("long").alias("agreeing"),
+                                              F.max("stretch").cast("long").alias("stretch")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

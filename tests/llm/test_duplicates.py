@@ -118,3 +118,14 @@ def test_empty_tables():
     assert near_duplicates.near_duplicates(empty).count() == 0
     assert repeated_passages.without_repeats(empty).count() == 0
     assert benchmark_leaks.leaks(empty, benchmark).count() == 0
+
+
+def test_benchmark_leaks_in_texts_that_repeat_words():
+    passage = words(7, 40)
+    texts = {1: "again " * 100_000, 2: "to and fro " * 3_000, 3: f"{'again ' * 9000}{passage} {'again ' * 9000}", 4: "again other " * 6,
+             5: f"{words(8, 5000)} {passage}"}
+    items = {1: "again " * 200, 2: "to and fro " * 20, 3: passage}
+    spark = session()
+    found = benchmark_leaks.leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                                  spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 13, 13), (2, 2, 13, 13), (3, 1, 13, 13), (3, 3, 13, 13), (5, 3, 13, 13)]
