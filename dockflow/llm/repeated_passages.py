@@ -271,4 +271,6 @@ def repeated_passages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without byte strings of 400 that stand anywhere else."""
     found = without_repeats(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                        # Characters that lost some of their bytes are replaced.
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"))
