@@ -12,7 +12,6 @@ from dockflow.llm import fingerprints, language, packing, page_text, personal_da
 def ids_of(text, end):
     from tokenizers import Tokenizer
     t = Tokenizer.from_file(tokens.tokenizer_path())
-    t.encode_special_tokens = True
     return np.array([*t.encode(text or "", add_special_tokens=False).ids, end], "<u4").tobytes()
 
 
