@@ -3,9 +3,9 @@
 A mask is a fixed pattern of word positions that count; the others are ignored.
 Hashes of the words under each mask, at every position, are joined between
 benchmark and documents. Where they meet, the words around both places are laid over
-each other, and a leak is confirmed when enough of them agree within a stretch. Every
-place carries just these words, and places with equal words around them are searched
-once, so neither long texts nor texts that repeat a word cost more than others.
+each other, and a leak is confirmed when enough of them agree within a stretch. Texts
+are taken apart into short parts, and within a run of one word only its ends are
+searched, so neither long texts nor texts that repeat a word cost more than others.
 
 Everything is DataFrame functions. The benchmark's hashes are broadcast in blocks
 of bounded size, so the documents are read once per block and never shuffled.
@@ -29,8 +29,8 @@ MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
 SHORTER_MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 4, 6, 7))
 #: Words on either side of a place that a stretch around it can reach.
 REACH = STRETCH - 1
-#: Words of a text that are taken apart together.
-PART_WORDS = 4096
+#: Words of a part, besides those around it.
+PART_WORDS = 512
 #: Benchmark words whose hashes are broadcast together, about 100 bytes each.
 BLOCK_WORDS = 400_000
 
@@ -53,20 +53,24 @@ def masks(n: int) -> tuple[tuple[int, ...], ...]:
     return tuple({tuple(k - kept[0] for k in kept) for kept in left})
 
 
-def _surroundings(texts: DataFrame, words: str) -> DataFrame:
-    """``texts`` with a row for each place in ``words``, but without ``words``.
+def _near(at: Column) -> Column:
+    """The word at place ``at`` of ``part`` in the middle of REACH words on either side, null beyond the text."""
+    return F.slice("part", at, 2 * REACH + 1)
 
-    ``near`` has the word there in the middle of REACH words on either side, null
-    beyond the text. A place with the same surroundings as the one before is left out.
+
+def _places(texts: DataFrame, words: str) -> DataFrame:
+    """``texts`` with a row for each word: its place ``at`` in a ``part`` of ``words``, which are dropped.
+
+    A place with the same words around it as the one before is left out.
     """
     beyond = F.array_repeat(F.lit(None).cast("long"), REACH)
-    padded, width = F.concat(beyond, F.col(words), beyond), 2 * REACH + 1
+    padded = F.concat(beyond, F.col(words), beyond)
     parts = texts.where(F.size(words) > 0).withColumn("part", F.explode(F.transform(
         F.sequence(F.lit(1), F.size(words), F.lit(PART_WORDS)), lambda i: F.slice(padded, i, PART_WORDS + 2 * REACH)))).drop(words)
-    part = F.col("part")
-    places = F.transform(F.sequence(F.lit(1), F.size(part) - 2 * REACH), lambda i: F.when(
-        (i == 1) | (F.slice(part, i, width) != F.slice(part, F.greatest(i - 1, F.lit(1)), width)), F.slice(part, i, width)))
-    return parts.withColumn("near", F.explode(F.array_compact(places))).drop("part")
+    at = F.col("at")
+    repeats = (at > 1) & F.get("part", at + REACH - 1).eqNullSafe(F.get("part", at + REACH - 2)) & (
+        _near(at) == _near(F.greatest(at - 1, F.lit(1))))
+    return parts.withColumn("at", F.explode(F.sequence(F.lit(1), F.size("part") - 2 * REACH))).where(~repeats)
 
 
 def _keys(places: DataFrame, shapes: dict[tuple[int, ...], Column]) -> DataFrame:
@@ -74,10 +78,13 @@ def _keys(places: DataFrame, shapes: dict[tuple[int, ...], Column]) -> DataFrame
 
     ``shapes`` has the masks and which rows each is for.
     """
-    keys = [F.when(wanted & F.get("near", F.lit(REACH + mask[-1])).isNotNull(), F.struct(
-        F.xxhash64(F.lit(number), *[F.get("near", F.lit(REACH + k)) for k in mask]).alias("key"), F.lit(mask[-1] + 1).alias("span")))
+    def word(k: int) -> Column:
+        return F.get("part", F.col("at") + (REACH - 1 + k))
+
+    keys = [F.when(wanted & word(mask[-1]).isNotNull(), F.struct(
+        F.xxhash64(F.lit(number), *[word(k) for k in mask]).alias("key"), F.lit(mask[-1] + 1).alias("span")))
         for number, (mask, wanted) in enumerate(shapes.items())]
-    return places.withColumn("found", F.explode(F.array_compact(F.array(*keys)))).select("*", "found.key", "found.span").drop("found")
+    return places.select("*", F.explode(F.array(*keys)).alias("found")).select("*", "found.key", "found.span").drop("found")
 
 
 def _best_stretch() -> Column:
@@ -109,14 +116,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             fitting.setdefault(mask, []).append(n)
     blocks = max(math.ceil(total / BLOCK_WORDS), 1)
     texts = docs.select(F.col("doc_id"), word_hashes(F.col("text")).alias("words"))
-    placed = _keys(_surroundings(texts, "words"), dict.fromkeys(fitting, F.lit(True))).drop("span")
+    placed = _keys(_places(texts, "words"), dict.fromkeys(fitting, F.lit(True))).drop("span")
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
         part = part.select("item_id", F.least("n", F.lit(STRETCH)).alias("stretch"), "item_words")
-        seeds = _keys(_surroundings(part, "item_words"), {mask: F.col("stretch").isin(own) for mask, own in fitting.items()})
-        seeds = seeds.withColumnRenamed("near", "item_near").distinct()
-        hits = placed.join(F.broadcast(seeds), "key").select("doc_id", "item_id", "stretch", _best_stretch().alias("agreeing"))
+        seeds = _keys(_places(part, "item_words"), {mask: F.col("stretch").isin(own) for mask, own in fitting.items()})
+        seeds = seeds.where("key IS NOT NULL").select("key", "item_id", "stretch", "span", _near(F.col("at")).alias("item_near")).distinct()
+        hits = (placed.join(F.broadcast(seeds), "key").withColumn("near", _near(F.col("at")))
+                .select("doc_id", "item_id", "stretch", _best_stretch().alias("agreeing")))
         found = hits if found is None else found.union(hits)
     return (found.where(F.col("agreeing") * 100 >= F.col("stretch") * AGREEING)
             .groupBy("doc_id", "item_id").agg(F.max("agreeing").cast("long").alias("agreeing"),
