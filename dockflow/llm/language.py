@@ -126,7 +126,10 @@ def fit_language_network(docs: DataFrame, sample: int = SAMPLE) -> ByteNetwork:
     """Learn from stretches of at most ``sample`` texts whose ``lang`` is known."""
     size = SAMPLE_BYTES
     start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - size, F.lit(1)))
-    rows = (docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    # Half as many rows again as are needed get past this bound, however many there are, so tasks send the driver few.
+    share = min(1.0, (1.5 * sample + 100) / max(known.count(), 1))
+    rows = (known.where(F.xxhash64("doc_id") / 2.0 ** 63 <= 2 * share - 1)
             .select("doc_id", "lang", F.substring("text", start.cast("int"), F.lit(size)).alias("text"))
             .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample).collect())
     network = ByteNetwork(sorted({r.lang for r in rows}))
@@ -142,7 +145,10 @@ def fit_language_network(docs: DataFrame, sample: int = SAMPLE) -> ByteNetwork:
 
 
 def languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """doc_id, lang_pred and score of every row's whole text; ``und`` with score 0 where it is null or has no letter."""
+    """doc_id, lang_pred and score of every row's whole text; ``und`` with score 0 where it is null or has no letter.
+
+    Repeated rows return repeated rows, an empty table returns none, and other columns are not read.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

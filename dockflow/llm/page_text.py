@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -33,11 +34,16 @@ BORDER, BEYOND = "\x02", "\x01"
 ARTICLE, FRAME, MAIN, OTHER = 0, 1, 2, 3
 OPEN = (MAIN, OTHER)
 
+#: A comment's beginning, a tag, or a declaration. A quote that is never closed counts as any other character, so
+#: in text that ends with ">" whatever begins like a tag is one, and no part of a page is read again and again.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[/!?a-z][^>]*>", re.S | re.I)
+    r"<(?:(?P<comment>!--)"
+    r"|(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)>"
+    r"|[/!?][^>]*>)", re.I)
+#: What ends a comment, and elements whose content is no text of the page.
+ENDS = {"!--": re.compile("-->")} | {
+    tag: re.compile(rf"</{tag}\s*>", re.I)
+    for tag in ("script", "style", "noscript", "template", "textarea", "title", "svg", "iframe")}
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"\shidden(?=[\s=/]|\Z)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
@@ -56,7 +62,8 @@ FRAME_NAMES = frozenset(
 def blocks(page: str) -> list[tuple[int, str]]:
     """(ARTICLE, FRAME, MAIN or OTHER, text) of each block in page order; white space is single, references are decoded."""
     found: list[tuple[int, str]] = []
-    open_: list[tuple[str, int]] = []  # elements and what their text counts as
+    open_: list[tuple[str, int, int]] = []  # elements, what their text counts as, and the place of the block they are in
+    opened: Counter[str] = Counter()
     state, parts, at = OTHER, [], 0
 
     def close() -> None:
@@ -65,10 +72,21 @@ def blocks(page: str) -> list[tuple[int, str]]:
             found.append((state, text))
         parts.clear()
 
-    for m in MARKUP.finditer(page):
+    def close_element(k: int) -> None:
+        for name, _, _ in open_[k:]:
+            opened[name] -= 1
+        del open_[k:]
+
+    last = page.rfind(">") + 1
+    while m := MARKUP.search(page, at, last):
         parts.append(page[at:m.start()])
         at = m.end()
         tag = (m["tag"] or "").lower()
+        skipped = ENDS.get(m["comment"] or ("" if m["end"] else tag))
+        if skipped:
+            end = skipped.search(page, at)
+            at = end.end() if end else len(page)
+            continue
         if not tag:
             continue
         if tag in VOID:
@@ -80,18 +98,13 @@ def blocks(page: str) -> list[tuple[int, str]]:
         if tag not in INLINE:
             close()
         if m["end"]:
-            names = [t for t, _ in open_]
-            if tag in names:
-                del open_[len(names) - 1 - names[::-1].index(tag):]
+            if opened[tag]:
+                close_element(next(k for k in range(len(open_) - 1, -1, -1) if open_[k][0] == tag))
         else:
-            if tag not in INLINE:  # a new block ends an open paragraph, and an item the one before it
-                for k in range(len(open_) - 1, -1, -1):
-                    name = open_[k][0]
-                    if name == "p" or name == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
-                        del open_[k:]
-                        break
-                    if name not in INLINE:
-                        break
+            if tag not in INLINE and open_ and open_[-1][2] >= 0:  # a new block ends an open paragraph, and an item the one before it
+                name = open_[open_[-1][2]][0]
+                if name == "p" or name == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
+                    close_element(open_[-1][2])
             now = open_[-1][1] if open_ else OTHER
             rest = m["rest"]
             if now != FRAME:
@@ -103,13 +116,15 @@ def blocks(page: str) -> list[tuple[int, str]]:
                 elif now == OTHER and (tag == "main" or "main" in names):
                     now = MAIN
             if not rest.endswith("/"):
-                open_.append((tag, now))
+                block = len(open_) if tag not in INLINE else open_[-1][2] if open_ else -1
+                open_.append((tag, now, block))
+                opened[tag] += 1
         # Text counts as what its block is, unless an element within the line is set apart.
         now = open_[-1][1] if open_ else OTHER
         if now != state:
             close()
             state = now
-    parts.append(page[at:])
+    parts.append(page[at:].partition("<!--")[0])
     close()
     return found
 
@@ -136,11 +151,16 @@ def holding(start: int, end: int) -> slice:
     return slice(first, last + 1)
 
 
-def is_repeated(runs: np.ndarray, words: int) -> bool:
-    """Whether a block of so many words is repeated, from which of its ``holding`` runs are."""
-    if words < RUN:
-        return bool(runs.any())
-    return (np.convolve(runs, np.ones(RUN, int)) > 0).mean() >= COVERED
+def own_text(text: str, runs: np.ndarray) -> str:
+    """What is left of a block, from which of its ``holding`` runs are repeated.
+
+    A short block goes as a whole. Of a longer one that is mostly repeated, the words outside such runs stay.
+    """
+    words = text.split()
+    if len(words) < RUN:
+        return "" if runs.any() else text
+    covered = np.convolve(runs, np.ones(RUN, int)) > 0
+    return text if covered.mean() < COVERED else " ".join(w for w, gone in zip(words, covered, strict=True) if not gone)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -148,6 +168,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     Null and empty pages give an empty text. Pages without a host form one site.
     Pages of equal text count as one, so a page with two addresses keeps its text.
+    Repeated rows return repeated rows, an empty table returns none, and other columns are not read.
     """
     send_package(pages.sparkSession)
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
@@ -184,8 +205,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
                 found = list(zip(kinds, own, strict=True))
                 hashes, places = open_runs(found, site)
                 again = np.isin(hashes.view(np.int64), np.array([] if several is None else several, np.int64))
-                gone = {k for k, a, b in places if is_repeated(again[holding(a, b)], b - a)}
-                texts.append("\n".join(t for k, (kind, t) in enumerate(found) if kind != FRAME and k not in gone))
+                left = {k: own_text(found[k][1], again[holding(a, b)]) for k, a, b in places}
+                texts.append("\n".join(t for k, (kind, own) in enumerate(found) if kind != FRAME and (t := left.get(k, own))))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
     decided = (undecided.join(of_page, "row", "left").select("page_id", "url", "host", "kinds", "texts", "repeated")

@@ -1,5 +1,6 @@
 """Packing, token files, models, personal data, fingerprints and page texts."""
 
+import time
 import zlib
 
 import numpy as np
@@ -130,6 +131,23 @@ def test_page_texts():
     assert found[9] == found[10] == "" and found[11] == "plain <text"
 
 
+def test_pages_of_broken_markup_are_read_once():
+    parts = ["<script ", "<a ", '<a ">"', "<!-- ", "<b>", "<b></i>", "<b><div>x</div>", "<p class='", "</script ", "<div>", "<"]
+    pages = [part * (1_000_000 // len(part)) + end for part in parts for end in ("", "'", "'>")]
+    start = time.process_time()
+    for page in pages:
+        page_text.blocks(page)
+    assert time.process_time() - start < 3 * len(pages)
+    assert page_text.blocks('<p title="a>b">one<p title=">two</p>three<!-- <p>four') == [
+        (page_text.OTHER, "one"), (page_text.OTHER, "two"), (page_text.OTHER, "three")]
+
+
+def test_a_block_that_is_mostly_repeated_keeps_its_own_words():
+    rows = [(k, f"http://a.example/{k}", f"<div>{words(70, 20)} {words(k, 9)}</div>") for k in range(3)]
+    found = page_text.page_texts(session().createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {k: words(k, 9) for k in range(3)}
+
+
 def test_what_a_site_repeats_goes_from_every_page():
     menu = "<div>Home</div><div>About us</div><div>Contact</div>"
     rows = []
