@@ -292,8 +292,8 @@ SELECT *, CASE WHEN total_bikes > 0 THEN {S.pct('total_ebike', 'total_bikes')} E
 NETWORK_TREND_SCHEMA = "day_of_week int, hour_of_day int, avg_occupancy_pct double, nb_snapshots bigint, nb_stations bigint"
 
 
-def _exact_network_mean():
-    """Exact mean of per-row percentages for one (weekday, hour) group.
+def _exact_mean(keys: list[str], totals: list[str]):
+    """Exact mean of per-row percentages for one group of ``keys``, and the sums of its ``totals``.
 
     Input rows are per capacity: bikes summed over rows of that capacity and the
     count of rows with a percentage. Rational arithmetic keeps ties exact.
@@ -312,10 +312,7 @@ def _exact_network_mean():
             tenths = total * 10 / n
             sign = -1 if tenths < 0 else 1
             avg = sign * int(abs(tenths) + Fraction(1, 2)) / 10.0
-        first = pdf.iloc[0]
-        return pd.DataFrame({"day_of_week": [int(first["day_of_week"])], "hour_of_day": [int(first["hour_of_day"])],
-                             "avg_occupancy_pct": [avg], "nb_snapshots": [int(pdf["nb_snapshots"].sum())],
-                             "nb_stations": [int(pdf["nb_stations"].sum())]})
+        return pdf[keys].head(1).assign(avg_occupancy_pct=[avg], **{c: [int(pdf[c].sum())] for c in totals})
 
     return mean
 
@@ -339,7 +336,32 @@ def network_hourly_trend(status: DataFrame, stations: DataFrame) -> DataFrame:
                     F.sum("nb_snapshots").cast("long").alias("nb_snapshots"),
                     # A station has one capacity, so its (weekday, hour) row lands in exactly one group.
                     F.count(F.lit(1)).alias("nb_stations")))
-    return per_cap.groupBy("day_of_week", "hour_of_day").applyInPandas(_exact_network_mean(), NETWORK_TREND_SCHEMA)
+    return per_cap.groupBy("day_of_week", "hour_of_day").applyInPandas(
+        _exact_mean(["day_of_week", "hour_of_day"], ["nb_snapshots", "nb_stations"]), NETWORK_TREND_SCHEMA)
+
+
+COMMUNE_TREND_SCHEMA = ("commune string, day date, avg_occupancy_pct double, snapshots_quasi_vide bigint, "
+                        "snapshots_quasi_pleine bigint, total_snapshots bigint")
+
+
+def commune_daily_trend(status: DataFrame, stations: DataFrame, low: int = X.LOW_PCT, high: int = X.HIGH_PCT) -> DataFrame:
+    """Mean occupancy and critical snapshot counts per commune and day, for the morning report.
+
+    The history is first reduced to how often each station reported each number of
+    bikes in a day, then to one row per commune, day and capacity; only those reach
+    the exact mean. Communes are taken as stored: null and '' are separate groups.
+    """
+    days = (status.groupBy("station_id", F.to_date("snapshot_ts").alias("day"), "num_bikes_available")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .join(stations.select("station_id", "commune", "capacity"), "station_id"))
+    bikes, _ = X.unrounded_pct_parts()
+    is_low, is_high = X.is_low_unrounded(low=low), X.is_high_unrounded(high=high)
+    sums = {"bikes": bikes * F.col("n"), "n_pct": F.when(bikes.isNotNull(), F.col("n")), "snapshots_quasi_vide": F.when(is_low, F.col("n")),
+            "snapshots_quasi_pleine": F.when(is_high, F.col("n")), "total_snapshots": F.col("n")}
+    per_capacity = days.groupBy("commune", "day", F.when(F.col("capacity") > 0, F.col("capacity")).otherwise(0).alias("cap")).agg(
+        *[F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(name) for name, value in sums.items()])
+    return per_capacity.groupBy("commune", "day").applyInPandas(
+        _exact_mean(["commune", "day"], ["snapshots_quasi_vide", "snapshots_quasi_pleine", "total_snapshots"]), COMMUNE_TREND_SCHEMA)
 
 
 def critical_hotspots_by_hour(status: DataFrame, stations: DataFrame,

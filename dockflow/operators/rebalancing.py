@@ -107,7 +107,7 @@ def station_rebalancing_plan(status: DataFrame, stations: DataFrame, keep: Calla
     """
     needs = (analytics.bikes_to_move(status, stations).where(F.col("bikes_delta").isNotNull())
              .join(stations.select("station_id", "lat", "lon"), "station_id")
-             .where(_is_finite("lat") & _is_finite("lon")))
+             .where(is_finite("lat") & is_finite("lon")))
     full, empty = (needs.where(F.col("alert_type") == kind).select(
         F.col("station_id").alias(name), F.abs("bikes_delta").alias(part), "lat", "lon")
         for kind, name, part in ((X.QUASI_PLEINE, "from_station_id", "gives"), (X.QUASI_VIDE, "to_station_id", "takes")))
@@ -117,7 +117,7 @@ def station_rebalancing_plan(status: DataFrame, stations: DataFrame, keep: Calla
         "from_station_id", "to_station_id", "from_name", "to_name", "distance_m", "bikes")
 
 
-def _is_finite(column: str) -> Column:
+def is_finite(column: str) -> Column:
     """Not null, not NaN and not infinite."""
     return F.coalesce(F.abs(column) < float("inf"), F.lit(False))  # NaN is greater than infinity
 

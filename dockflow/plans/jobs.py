@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions import expressions as X
 from dockflow.operators import (analytics, bot, incremental, ingest, kpis, models, quality, rebalancing,
-                                reconciliation, reports)
+                                reconciliation, reports, service)
 from dockflow.operators import warehouse as W
 from dockflow.plans import state, views
 from dockflow.plans.warehouse import Warehouse
@@ -159,6 +159,10 @@ def network_hourly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.network_hourly_trend(*_hist(spark, tables_dir))
 
 
+def commune_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.commune_daily_trend(*_hist(spark, tables_dir))
+
+
 def critical_hotspots_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.critical_hotspots_by_hour(*_hist(spark, tables_dir))
 
@@ -238,6 +242,19 @@ def station_stock_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebalancing.station_stock_targets(*_hist(spark, tables_dir))
 
 
+# Where service fails
+
+def lost_trip_estimates(spark: SparkSession, tables_dir: str, max_gap_seconds: int = service.MAX_GAP_SECONDS) -> DataFrame:
+    """Trips each station lost while it was empty or full."""
+    return service.lost_trip_estimates(T.station_status(spark, tables_dir), max_gap_seconds)
+
+
+def walking_distance_coverage(spark: SparkSession, tables_dir: str,
+                              max_distance_m: int = service.WALKING_DISTANCE_M) -> DataFrame:
+    """How often riders found no bike or no free dock at a station, and none nearby either."""
+    return service.walking_distance_coverage(*_hist(spark, tables_dir), max_distance_m)
+
+
 # Landed feeds and zones
 
 def _feed_records(spark: SparkSession, tables_dir: str) -> ingest.FeedRecords:
