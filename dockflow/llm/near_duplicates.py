@@ -7,10 +7,12 @@ under its rarest pairs, as many as leave fewer than that out; pairs that nobody
 shares are skipped. What a common line puts into many documents is then hardly
 ever posted.
 
-Sets that meet under a pair form neighbourhoods, in which the full sets are
-compared. A search from each found set over those not yet reached gives the
-components without listing all pairs. Neighbourhoods above BLOCK sets are split;
-see ``_split``.
+Where sets meet under a pair, the coordinates in which they agree are counted, and
+only sets that agree in enough of them are linked. In a large corpus nearly every
+text shares some coordinate with another by chance, so without the count all would
+hang together. Linked sets form neighbourhoods, in which the full sets are compared.
+A search from each found set over those not yet reached gives the components without
+listing all pairs. Neighbourhoods above BLOCK sets are split; see ``_split``.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm.common import id_and_text, read_table, stored
-from dockflow.llm.components import connected
+from dockflow.llm.components import connected, forest
 
 COORDINATES = 32
 #: The chance that two sets just alike enough agree in too few coordinates.
@@ -80,6 +82,37 @@ def least_matches(percent: int) -> int:
     return COORDINATES
 
 
+def sketch(signature: np.ndarray) -> bytes:
+    """One byte of each coordinate: sets that agree in a coordinate agree in its byte."""
+    return signature.astype(np.uint8).tobytes()
+
+
+def agreeing(keys: np.ndarray, sketches: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between rows with equal keys whose sketches agree in ``least`` bytes.
+
+    Equal keys follow one another. Rows that agree with the first of their key are
+    linked to it and not to each other.
+    """
+    firsts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
+    sizes = np.diff(np.append(firsts, len(keys)))
+    first, end = np.repeat(firsts, sizes), np.repeat(firsts + sizes, sizes)
+
+    def alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.count_nonzero(sketches[x] == sketches[y], axis=1) >= least
+
+    at = np.arange(len(keys))
+    with_first = alike(at, first)
+    a, b = [at[with_first]], [first[with_first]]
+    by = 1
+    while len(at := at[at + by < end[at]]):
+        open_ = at[~(with_first[at] & with_first[at + by])]
+        found = open_[alike(open_, open_ + by)]
+        a.append(found)
+        b.append(found + by)
+        by += 1
+    return np.concatenate(a), np.concatenate(b)
+
+
 def reached(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the index of the first set of its component, among those alike by ``percent``."""
     sizes = np.array([len(s) for s in sets])
@@ -133,6 +166,41 @@ def grouped(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]
         yield pd.concat(rest)
 
 
+def _candidates(postings: DataFrame, least: int) -> DataFrame:
+    """(a, b): links that join all sets which share a posting and agree in ``least`` coordinates.
+
+    ``postings`` has pair, set and sketch. Under a pair that more than BLOCK sets
+    share, all are linked without a count.
+    """
+    crowded = stored(postings.groupBy("pair").agg(F.min("set").alias("head"), F.count("*").alias("n"))
+                     .where(F.col("n") > BLOCK).select("pair", "head"), "crowded")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def links(rows: pd.DataFrame) -> pd.DataFrame:
+            sets = rows["set"].to_numpy()
+            sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, COORDINATES)
+            a, b = agreeing(rows["pair"].to_numpy(), sketches, least)
+            a, b = forest(sets[a], sets[b])
+            return pd.DataFrame({"a": a, "b": b})
+
+        rest: list[pd.DataFrame] = []
+        for batch in batches:
+            rest.append(batch)
+            if sum(map(len, rest)) >= 10 * BLOCK:
+                rows = pd.concat(rest)
+                # The last pair may go on in the next batch.
+                last = (rows["pair"] == rows["pair"].iloc[-1]).to_numpy()
+                if not last.all():
+                    yield links(rows[~last])
+                rest = [rows[last]]
+        if sum(map(len, rest)):
+            yield links(pd.concat(rest))
+
+    counted = (postings.join(crowded, "pair", "left_anti").select("pair", "set", "sketch").repartition("pair")
+               .sortWithinPartitions("pair").mapInPandas(run, "a long, b long"))
+    return counted.union(postings.join(crowded, "pair").select("set", "head"))
+
+
 def _full_sets(near: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """``near`` with each set's hashes, from one reading of the texts."""
 
@@ -215,26 +283,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                 part = batch.iloc[at:at + 1000]
                 found = [shingles(t, words) for t in part["text"]]
                 digests = np.array([xxhash.xxh3_64_intdigest(h.tobytes()) for h in found], np.uint64).view(np.int64)
-                yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": [len(h) for h in found], "set": digests,
-                                    "signature": [signature(h) if len(h) else None for h in found]})
+                signatures = [signature(h) if len(h) else None for h in found]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": [len(h) for h in found], "set": digests, "signature": signatures,
+                                    "sketch": [None if s is None else sketch(s) for s in signatures]})
 
-    signed = stored(texts.mapInPandas(run, "doc_id long, n_shingles long, set long, signature array<long>"), "signatures")
+    signed = stored(texts.mapInPandas(run, "doc_id long, n_shingles long, set long, signature array<long>, sketch binary"), "signatures")
     some = signed.where("n_shingles > 0")
     sets = some.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     # Equal sets have equal signatures.
-    posted = (some.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
-              .select("set", "doc_id", F.explode("signature").alias("pair")))
+    posted = some.groupBy("set").agg(F.first("signature").alias("signature")).select("set", F.explode("signature").alias("pair"))
     shared = posted.groupBy("pair").agg(F.count("*").alias("n")).where("n > 1")
-    most = COORDINATES - least_matches(percent) + 1
-    ranked = (posted.join(shared, "pair").groupBy("set").agg(
-        F.min("doc_id").alias("doc_id"), F.sum(F.log("n")).alias("shared"),
-        F.array_sort(F.collect_list(F.struct("n", "pair"))).alias("pairs")))
+    least = least_matches(percent)
+    ranked = posted.join(shared, "pair").groupBy("set").agg(
+        F.sum(F.log("n")).alias("shared"), F.array_sort(F.collect_list(F.struct("n", "pair"))).alias("pairs"))
     # Pairs that nobody shares are the rarest and count first.
-    length = F.lit(most - COORDINATES) + F.size("pairs")
-    ranked = stored(ranked.where(length > 0).select("set", "doc_id", "shared", F.slice("pairs.pair", F.lit(1), length).alias("pairs")), "postings")
-    postings = ranked.select("set", F.explode("pairs").alias("pair"))
-    heads = postings.groupBy("pair").agg(F.min("set").alias("head"), F.count("*").alias("n")).where("n > 1")
-    near = connected(postings.join(heads, "pair").select(F.col("set").alias("a"), F.col("head").alias("b")))
+    length = F.lit(1 - least) + F.size("pairs")
+    ranked = ranked.where(length > 0).select("set", "shared", F.slice("pairs.pair", F.lit(1), length).alias("pairs"))
+    known = some.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
+    ranked = stored(ranked.join(known, "set"), "postings")
+    near = connected(_candidates(ranked.select("set", "sketch", F.explode("pairs").alias("pair")), least))
     near = stored(near.withColumnRenamed("node", "set").join(ranked.select("set", "doc_id", "shared"), "set"), "neighbourhoods")
     sizes = near.groupBy("component").agg(F.count("*").alias("n"), F.max_by("set", F.struct("shared", "set")).alias("typical"))
     large = stored(sizes.where(F.col("n") > BLOCK), "large")

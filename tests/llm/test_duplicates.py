@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from llm.corpus_samples import COLUMNS, docs, documents, near, session, words
 
@@ -38,6 +39,37 @@ def test_near_duplicates(docs, monkeypatch, block):
     assert len({c for _, c in expected.values()}) < len(expected) - 5
 
 
+def test_texts_that_share_only_a_passage_form_no_neighbourhood(docs, monkeypatch):
+    compared = []
+    full_sets = near_duplicates._full_sets
+
+    def counted(near, *rest):
+        compared.append(near.count())
+        return full_sets(near, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_full_sets", counted)
+    # Each text ends with the passage that the next one begins with; one has a near copy.
+    rows = [(k, f"{words(100 + k, 60)} {words(101 + k, 60)}") for k in range(60)]
+    rows.append((60, near(rows[7][1], 1, 1)))
+    found = near_duplicates.near_duplicates(docs.sparkSession.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {k: k for k in range(60)} | {60: 7}
+    assert compared[0] <= 12
+
+
+def test_agreeing_sets_hang_together():
+    random = np.random.default_rng(3)
+    keys = np.repeat(np.arange(60), random.integers(1, 30, 60))
+    kinds = random.integers(0, 256, (4, near_duplicates.COORDINATES), dtype=np.uint8)
+    sketches = kinds[random.integers(0, 4, len(keys))]
+    changed = random.random(sketches.shape) < 0.3
+    sketches[changed] = random.integers(0, 256, changed.sum(), dtype=np.uint8)
+    pairs = [(a, b) for a, b in combinations(range(len(keys)), 2) if keys[a] == keys[b] and (sketches[a] == sketches[b]).sum() >= 16]
+    a, b = near_duplicates.agreeing(keys, sketches, 16)
+    assert {(min(x), max(x)) for x in zip(a.tolist(), b.tolist(), strict=True) if x[0] != x[1]} <= set(pairs)
+    expected = graph.forest(*np.array(pairs).T)
+    assert [x.tolist() for x in graph.forest(a, b)] == [x.tolist() for x in expected]
+
+
 def test_one_row_of_each_group_stays():
     copied, own = words(20, 60), words(21, 60)
     rows = [(5, copied, "a"), (5, copied, "a"), (5, own, "b"), (3, near(copied, 1, 1), "c"), (None, copied, "d"),
